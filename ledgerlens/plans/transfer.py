@@ -279,3 +279,9 @@ def transfer_features(conformed: DataFrame) -> DataFrame:
     feats = (sender.select("id", *[c for c in FEATURE_COLUMNS if c not in ("acc", "ibft_in")])
                    .join(receiver.select("id", "acc", "ibft_in"), "id"))
     return drop_axes(df).join(feats, "id").select(*TRANSFER.columns, *FEATURE_COLUMNS)
+
+
+def build_transfer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transfer feature table, written as Parquet."""
+    from ledgerlens.plans.common import written
+    return written(spark, transfer_features(read_conformed(spark, data_dir, TRANSFER)), "transfer_features")

@@ -212,3 +212,32 @@ TRANSFER_TRAVEL_SQL = travel_sql(_C, "account_id", "account_lat", "account_lon",
                                  "distance, hours")
 TRANSFER_SPEED_SQL = travel_sql(_C, "account_id", "account_lat", "account_lon", "transaction_date",
                                 f"{_SPEED} AS velocity")
+
+
+def _feature_join(parts: list[tuple[str, list[str]]], event_cols: str) -> str:
+    sel = [f"c.{c}" for c in event_cols.split(", ")]
+    joins = []
+    for i, (sql, cols) in enumerate(parts):
+        sel += [f"f{i}.{c}" for c in cols]
+        joins.append(f"JOIN ({sql}) f{i} USING (id)")
+    return f"WITH {_C}\nSELECT {', '.join(sel)}\nFROM c " + "\n".join(joins)
+
+
+_EVENT_COLS = ("id, account_id, account_bank, account_type, account_status, account_balance, account_country, "
+               "account_lat, account_lon, transaction_id, transaction_amount, transaction_date, transaction_type, "
+               "transaction_type_name, transaction_category, transaction_channel, transaction_limit, terminal_id, "
+               "terminal_network, dest_account_id, dest_bank, dest_account_type, dest_account_status, "
+               "dest_account_balance, dest_account_country, ip, country, transaction_status")
+
+BUILD_TRANSFER_FEATURES_SQL = _feature_join([
+    (FAN_OUT_SQL, ["dest_acc"]), (FAN_IN_SQL, ["acc"]), (INTERBANK_OUT_SQL, ["ibft_out"]),
+    (INTERBANK_IN_SQL, ["ibft_in"]),
+    (TRANSFER_FLOW_SQL, ["amtout5m", "amtin5m", "inout5m", "amtout30m", "amtin30m", "inout30m",
+                         "amtout1h", "amtin1h", "inout1h"]),
+    (SEASONAL_DECEMBER_SQL, ["trx_dec"]), (SMALL_AMOUNTS_SQL, ["trx_5k", "trx_10k"]),
+    (TRANSFER_HOURS_SQL, ["time_0_5", "time_0_3", "time_21_0"]),
+    (TRANSFER_COUNTS_SQL, ["trx30s", "trx1m"]), (TRANSFER_DESTINATIONS_SQL, ["dest1m"]),
+    (TRANSFER_COUNTS_SQL, ["trx30m"]), (TRANSFER_DESTINATIONS_SQL, ["dest30m"]),
+    (TRANSFER_COUNTS_SQL, ["trx1h"]), (TRANSFER_SPEED_SQL, ["velocity"]),
+    (TRANSFER_AMOUNT_RATIO_SQL, ["amtratio30d", "amtratio90d"]),
+], _EVENT_COLS)

@@ -37,10 +37,16 @@ CONFORM_WITHDRAWAL_SQL = conformed_select(WITHDRAWAL)
 CONFORM_ACTIVITY_SQL = conformed_select(ACTIVITY)
 CONFORM_INTERNAL_SQL = conformed_select(INTERNAL)
 
+
+
+def with_seconds_cte(domain: Domain, alias: str = "c") -> str:
+    """CTEs yielding ``alias``: the conformed rows plus ``t``, event time in epoch seconds."""
+    return (f"{conformed_cte(domain, alias + '0')}, "
+            f"{alias} AS (SELECT *, date_diff('second', TIMESTAMP '1970-01-01 00:00:00', "
+            f"{domain.time_col}) AS t FROM {alias}0)")
+
+
 # The conformed transfers with an integer second axis, for feature statements.
-TRANSFER_WITH_SECONDS = (
-    f"{conformed_cte(TRANSFER, 'c0')}, "
-    "c AS (SELECT *, date_diff('second', TIMESTAMP '1970-01-01 00:00:00', transaction_date) AS t FROM c0)"
-)
+TRANSFER_WITH_SECONDS = with_seconds_cte(TRANSFER)
 
 __all__ = ["DOMAINS", "conformed_cte", "conformed_select", "parsed_time_sql"]
