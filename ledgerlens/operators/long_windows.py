@@ -20,18 +20,21 @@ from ledgerlens.functions.time import DAY
 from ledgerlens.operators.axes import DAYCOL, SEC
 
 
-def trailing_days(df: DataFrame, key: str, value: str, days: list[int]) -> DataFrame:
+def trailing_days(df: DataFrame, key: str, value: str, days: list[int],
+                  source: DataFrame | None = None) -> DataFrame:
     """Append ``_s<W>`` (sum of non-NULL ``value``) and ``_n<W>`` (their count) per W.
 
-    Both are NULL for rows with a NULL key or time.
+    Both are NULL for rows with a NULL key or time.  ``source`` (default
+    ``df``) holds the same rows and feeds the copies and the day summary.
     """
+    src = source if source is not None else df
     valid = F.col(key).isNotNull() & F.col(SEC).isNotNull()
     base = [c for c in df.columns if c != DAYCOL]
     prim = df.select(*base, F.col(DAYCOL).alias("_b"), F.lit(0).alias("_kind"),
                      F.col(SEC).alias("_t"), F.col(value).alias("_v"))
     parts = [prim]
     for w in days:
-        parts.append(df.where(valid).select(
+        parts.append(src.where(valid).select(
             F.col(key), (F.col(DAYCOL) + F.lit(w)).alias("_b"), F.lit(w).alias("_kind"),
             (F.col(SEC) + F.lit(w * DAY)).alias("_t"), F.col(value).alias("_v")))
     rows = parts[0]
@@ -52,7 +55,7 @@ def trailing_days(df: DataFrame, key: str, value: str, days: list[int]) -> DataF
                     .drop("_kind", "_t", "_v").withColumnRenamed("_b", DAYCOL))
 
     # Whole days strictly between, from a (key, day) summary.
-    per_day = (df.where(valid).groupBy(key, DAYCOL)
+    per_day = (src.where(valid).groupBy(key, DAYCOL)
                  .agg(F.sum(value).alias("_ds"), F.count(value).alias("_dn")))
     mids = []
     for w in days:
@@ -74,13 +77,14 @@ def trailing_days(df: DataFrame, key: str, value: str, days: list[int]) -> DataF
     return joined.withColumns(outs).drop(*drop)
 
 
-def pooled_mean(df: DataFrame, key: str, value: str, days: list[int]) -> DataFrame:
+def pooled_mean(df: DataFrame, key: str, value: str, days: list[int],
+                source: DataFrame | None = None) -> DataFrame:
     """Append ``_avg<W>``: one value per key, the mean of ``value`` over all
     (row, trailing row) pairs within W days, later rows of the key included.
 
     Every row of the key gets it, rows without a time too; NULL keys get NULL.
     """
-    sums = trailing_days(df, key, value, days)
+    sums = trailing_days(df, key, value, days, source)
     per_day = sums.groupBy(key, DAYCOL).agg(
         *[F.sum(f"_s{w}").alias(f"_ts{w}") for w in days],
         *[F.sum(f"_n{w}").alias(f"_tn{w}") for w in days])

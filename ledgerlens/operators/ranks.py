@@ -11,7 +11,8 @@ def _month(day: Column) -> Column:
     return F.when(day != F.lit(NULL_DAY), F.month(F.date_from_unix_date(day.cast("int"))))
 
 
-def conditional_rank(df: DataFrame, key: str, flags: dict[str, Column], period: str = "day") -> DataFrame:
+def conditional_rank(df: DataFrame, key: str, flags: dict[str, Column], period: str = "day",
+                     source: DataFrame | None = None) -> DataFrame:
     """For each output name, RANK by time among qualifying rows of its group; others get 0.
 
     Ties share a rank and the next rank skips.  ``period='day'`` groups by
@@ -19,7 +20,7 @@ def conditional_rank(df: DataFrame, key: str, flags: dict[str, Column], period:
     with all years pooled: the rank is computed inside (key, day) and the
     number of qualifying rows on earlier days of the same month-of-year group
     is added from a small (key, day) summary, so no partition ever holds a
-    whole month of a hot key.
+    whole month of a hot key.  ``source`` (default ``df``) feeds that summary.
     """
     flagged = df
     for name, cond in flags.items():
@@ -33,8 +34,10 @@ def conditional_rank(df: DataFrame, key: str, flags: dict[str, Column], period:
     ranked = flagged.withColumns(outs)
 
     if period == "month":
-        per_day = (flagged.groupBy(key, DAYCOL)
-                          .agg(*[F.count(F.when(F.col(f"_q_{n}"), 1)).alias(f"_n_{n}") for n in flags]))
+        src = source if source is not None else df
+        per_day = (src.groupBy(key, DAYCOL)
+                      .agg(*[F.count(F.when(F.coalesce(c, F.lit(False)), 1)).alias(f"_n_{n}")
+                             for n, c in flags.items()]))
         earlier = Window.partitionBy(F.col(key), _month(F.col(DAYCOL))).orderBy(DAYCOL) \
                         .rowsBetween(Window.unboundedPreceding, -1)
         offsets = per_day.select(F.col(key).alias("_ok"), F.col(DAYCOL).alias("_od"), *[

@@ -14,10 +14,13 @@ from ledgerlens.functions.geo import great_circle_km, speed_kmh
 from ledgerlens.operators.axes import DAYCOL, SEC
 
 
-def previous_event(df: DataFrame, key: str, cols: list[str], prefix: str = "prev_") -> DataFrame:
+def previous_event(df: DataFrame, key: str, cols: list[str], prefix: str = "prev_",
+                   source: DataFrame | None = None) -> DataFrame:
     """Append ``prev_<c>`` for each column and ``prev_sec``; NULL for a key's first row.
 
-    Rows with a NULL key have no previous event.
+    Rows with a NULL key have no previous event.  ``source`` (default ``df``)
+    holds the same rows and feeds the per-day summary, so a long chain of
+    operators in front of ``df`` is not evaluated twice.
     """
     carried = [SEC] + list(cols)
     order = [F.col(SEC).asc_nulls_first(), F.col("id").asc()]
@@ -26,7 +29,7 @@ def previous_event(df: DataFrame, key: str, cols: list[str], prefix: str = "prev
                  .withColumn("_rn", F.row_number().over(w))
 
     # Last row of every (key, day), then the previous active day's last row.
-    last = (df.where(F.col(key).isNotNull())
+    last = ((source if source is not None else df).where(F.col(key).isNotNull())
               .groupBy(key, DAYCOL)
               .agg(F.max_by(F.struct(*[F.col(c) for c in carried]),
                             F.struct(F.col(SEC), F.col("id"))).alias("_last")))
@@ -45,9 +48,9 @@ def previous_event(df: DataFrame, key: str, cols: list[str], prefix: str = "prev
 
 
 def travel(df: DataFrame, key: str, lat: str, lon: str, distance: str = "distance",
-           hours: str = "hours", speed: str | None = None) -> DataFrame:
+           hours: str = "hours", speed: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """Great-circle km and hours since the key's previous event, and optionally km/h."""
-    prev = previous_event(df, key, [lat, lon])
+    prev = previous_event(df, key, [lat, lon], source=source)
     dist = great_circle_km(F.col(f"prev_{lat}"), F.col(f"prev_{lon}"), F.col(lat), F.col(lon))
     hrs = (F.col(SEC) - F.col("prev_sec")) / F.lit(3600.0)
     out = prev.withColumn(distance, dist).withColumn(hours, hrs)

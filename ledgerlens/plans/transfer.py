@@ -66,13 +66,14 @@ def inflow_legs(df: DataFrame) -> DataFrame:
     return df.select(F.col("dest_account_id").alias("account_id"), "transaction_amount", SEC, "_day")
 
 
-def with_flow(df: DataFrame, extra: list[Trailing] | None = None) -> DataFrame:
-    return flow_ratio(df, inflow_legs(df), "account_id", "transaction_amount", FLOW_WINDOWS, extra=extra)
+def with_flow(df: DataFrame, extra: list[Trailing] | None = None, source: DataFrame | None = None) -> DataFrame:
+    inflows = inflow_legs(source if source is not None else df)
+    return flow_ratio(df, inflows, "account_id", "transaction_amount", FLOW_WINDOWS, extra=extra)
 
 
 def with_pooled_ratio(df: DataFrame, days: list[int], avg_fmt: str = "avgamt{d}d",
-                      ratio_fmt: str = "amtratio{d}d") -> DataFrame:
-    pooled = pooled_mean(df, "account_id", "transaction_amount", days)
+                      ratio_fmt: str = "amtratio{d}d", source: DataFrame | None = None) -> DataFrame:
+    pooled = pooled_mean(df, "account_id", "transaction_amount", days, source)
     outs = {}
     for d in days:
         outs[avg_fmt.format(d=d)] = F.col(f"_avg{d}")
@@ -131,9 +132,9 @@ def with_hours(df: DataFrame) -> DataFrame:
     return conditional_rank(df, "account_id", hour_band_flags(TRANSFER.time_col))
 
 
-def with_december(df: DataFrame) -> DataFrame:
+def with_december(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     return conditional_rank(df, "account_id", {"trx_dec": F.month(F.col(TRANSFER.time_col)) == 12},
-                            period="month")
+                            period="month", source=source)
 
 
 def with_foreign(df: DataFrame) -> DataFrame:
@@ -141,8 +142,8 @@ def with_foreign(df: DataFrame) -> DataFrame:
     return conditional_rank(df, "account_id", {"trx_country": c.isNotNull() & (c != F.lit(HOME_COUNTRY))})
 
 
-def with_travel(df: DataFrame, speed: str | None = "velocity") -> DataFrame:
-    return travel(df, "account_id", "account_lat", "account_lon", speed=speed)
+def with_travel(df: DataFrame, speed: str | None = "velocity", source: DataFrame | None = None) -> DataFrame:
+    return travel(df, "account_id", "account_lat", "account_lon", speed=speed, source=source)
 
 
 # ---------------------------------------------------------------- queries
@@ -255,27 +256,30 @@ def transfer_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_features(conformed: DataFrame) -> DataFrame:
     """The transfer feature table: 28 event columns and 28 features, one row per id.
 
-    Features are computed on a narrow projection and joined back to the wide
-    event rows once, by id.  Sender-keyed work shares one (account, day)
-    shuffle: the ledger pass computes counts, destinations and flows, and
-    the sender ranks, December order and travel reuse its partitioning.
-    Receiver-keyed ranks and the pooled ratios take one shuffle each.
+    Features are computed on a narrow projection that is checkpointed once
+    to the shared working folder; every side table (inflow legs, per-day
+    summaries) reads that base instead of re-running the chain.  The sender
+    chain shares (account, day) partitioning: pooled ratios, then one ledger
+    pass for counts, destinations and flows, then ranks and travel on the
+    same partitions.  Receiver-keyed ranks take one shuffle, and features
+    meet the wide event rows in a single join by id.
     """
     df = prepare(conformed)
-    narrow = df.select("id", "account_id", "dest_account_id", "account_bank", "dest_bank",
-                       "transaction_amount", TRANSFER.time_col, "account_lat", "account_lon", SEC, "_day")
+    base = df.select("id", "account_id", "dest_account_id", "account_bank", "dest_bank",
+                     "transaction_amount", TRANSFER.time_col, "account_lat", "account_lon", SEC, "_day")
+    base = base.checkpoint(eager=True)
     sender_specs = (_specs(COUNT_WINDOWS, COUNT, where=IS_OUT)
                     + _specs(DEST_WINDOWS, DISTINCT, "dest_account_id", where=IS_OUT))
-    sender = with_flow(narrow, extra=sender_specs)
+    sender = with_pooled_ratio(base, [30, 90], source=base)
+    sender = with_flow(sender, extra=sender_specs, source=base)
     sender = conditional_rank(sender, "account_id", {
         "ibft_out": _home("account_bank") & _other_bank("dest_bank"),
         **small_amount_flags(), **hour_band_flags(TRANSFER.time_col)})
     sender = with_fan_out(sender)
-    sender = with_december(sender)
-    sender = with_travel(sender)
-    sender = with_pooled_ratio(sender, [30, 90])
-    receiver = with_interbank_in(with_fan_in(narrow.select("id", "account_id", "dest_account_id",
-                                                           "account_bank", "dest_bank", SEC, "_day")))
+    sender = with_travel(sender, source=base)
+    sender = with_december(sender, source=base)
+    receiver = with_interbank_in(with_fan_in(base.select("id", "account_id", "dest_account_id",
+                                                         "account_bank", "dest_bank", SEC, "_day")))
     feats = (sender.select("id", *[c for c in FEATURE_COLUMNS if c not in ("acc", "ibft_in")])
                    .join(receiver.select("id", "acc", "ibft_in"), "id"))
     return drop_axes(df).join(feats, "id").select(*TRANSFER.columns, *FEATURE_COLUMNS)
