@@ -121,6 +121,7 @@ def fit_trees(train: DataFrame, columns: list[str], clusters: list[int], seed: i
         depth, leaf, split = best
         fitted[c] = trees.grow(root_hist, kids, thresholds, depth, leaf, split, None)
         params[c] = {"max_depth": depth, "min_samples_leaf": leaf, "min_samples_split": split}
+    trees.refine_midpoints(fitting, fitted, columns)
     return fitted, params, cv
 
 

@@ -247,3 +247,32 @@ def rule_paths(node: Node, columns: list[str], digits: int = 3) -> list[tuple[li
 
     walk(node, [])
     return out
+
+
+def refine_midpoints(fitting: DataFrame, fitted: dict, columns: list[str]) -> None:
+    """Move each split threshold to the midpoint between the largest value that goes
+    left and the smallest that goes right, among the node's rows (one aggregation)."""
+    nodes = []
+
+    def walk(c, nd: Node, reach: Column):
+        if nd.feature is None:
+            return
+        nodes.append((c, nd, reach))
+        x = F.col(columns[nd.feature])
+        walk(c, nd.left, reach & (x <= F.lit(nd.threshold)))
+        walk(c, nd.right, reach & (x > F.lit(nd.threshold)))
+
+    for c, tree in fitted.items():
+        walk(c, tree, F.col("cluster") == F.lit(c))
+    if not nodes:
+        return
+    aggs = []
+    for i, (c, nd, reach) in enumerate(nodes):
+        x = F.col(columns[nd.feature])
+        aggs.append(F.max(F.when(reach & (x <= F.lit(nd.threshold)), x)).alias(f"lo{i}"))
+        aggs.append(F.min(F.when(reach & (x > F.lit(nd.threshold)), x)).alias(f"hi{i}"))
+    row = fitting.agg(*aggs).first()
+    for i, (c, nd, reach) in enumerate(nodes):
+        lo, hi = row[f"lo{i}"], row[f"hi{i}"]
+        if lo is not None and hi is not None:
+            nd.threshold = (float(lo) + float(hi)) / 2.0
