@@ -253,35 +253,56 @@ def transfer_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- feature table
 
+NARROW_COLUMNS = ["id", "account_id", "dest_account_id", "account_bank", "dest_bank", "transaction_amount",
+                  TRANSFER.time_col, "account_lat", "account_lon", SEC, "_day"]
+SENDER_FEATURES = [c for c in FEATURE_COLUMNS if c not in ("acc", "ibft_in")]
+RECEIVER_FEATURES = ["acc", "ibft_in"]
+
+
+def narrow_base(df: DataFrame) -> DataFrame:
+    """The columns every transfer feature reads, from a frame with time axes."""
+    return df.select(*NARROW_COLUMNS)
+
+
+def sender_features(base: DataFrame, inflow_source: DataFrame | None = None) -> DataFrame:
+    """id and every sender-keyed feature of the rows of ``base``.
+
+    ``base`` must hold all rows of each sender it contains, and
+    ``inflow_source`` (default ``base``) every transfer received by those
+    senders.  The chain shares (account, day) partitioning: pooled ratios,
+    one ledger pass for counts, destinations and flows, then ranks and travel.
+    """
+    inflow_source = base if inflow_source is None else inflow_source
+    specs = (_specs(COUNT_WINDOWS, COUNT, where=IS_OUT)
+             + _specs(DEST_WINDOWS, DISTINCT, "dest_account_id", where=IS_OUT))
+    out = with_pooled_ratio(base, [30, 90], source=base)
+    out = with_flow(out, extra=specs, source=inflow_source)
+    out = conditional_rank(out, "account_id", {
+        "ibft_out": _home("account_bank") & _other_bank("dest_bank"),
+        **small_amount_flags(), **hour_band_flags(TRANSFER.time_col)})
+    out = with_fan_out(out)
+    out = with_travel(out, source=base)
+    out = with_december(out, source=base)
+    return out.select("id", *SENDER_FEATURES)
+
+
+def receiver_features(base: DataFrame) -> DataFrame:
+    """id, acc and ibft_in; ``base`` must hold all rows of each (destination, day) it contains."""
+    recv = base.select("id", "account_id", "dest_account_id", "account_bank", "dest_bank", SEC, "_day")
+    return with_interbank_in(with_fan_in(recv)).select("id", *RECEIVER_FEATURES)
+
+
 def transfer_features(conformed: DataFrame) -> DataFrame:
     """The transfer feature table: 28 event columns and 28 features, one row per id.
 
     Features are computed on a narrow projection that is checkpointed once
     to the shared working folder; every side table (inflow legs, per-day
-    summaries) reads that base instead of re-running the chain.  The sender
-    chain shares (account, day) partitioning: pooled ratios, then one ledger
-    pass for counts, destinations and flows, then ranks and travel on the
-    same partitions.  Receiver-keyed ranks take one shuffle, and features
-    meet the wide event rows in a single join by id.
+    summaries) reads that base instead of re-running the chain.  Sender and
+    receiver features meet the wide event rows in a single join by id.
     """
     df = prepare(conformed)
-    base = df.select("id", "account_id", "dest_account_id", "account_bank", "dest_bank",
-                     "transaction_amount", TRANSFER.time_col, "account_lat", "account_lon", SEC, "_day")
-    base = base.checkpoint(eager=True)
-    sender_specs = (_specs(COUNT_WINDOWS, COUNT, where=IS_OUT)
-                    + _specs(DEST_WINDOWS, DISTINCT, "dest_account_id", where=IS_OUT))
-    sender = with_pooled_ratio(base, [30, 90], source=base)
-    sender = with_flow(sender, extra=sender_specs, source=base)
-    sender = conditional_rank(sender, "account_id", {
-        "ibft_out": _home("account_bank") & _other_bank("dest_bank"),
-        **small_amount_flags(), **hour_band_flags(TRANSFER.time_col)})
-    sender = with_fan_out(sender)
-    sender = with_travel(sender, source=base)
-    sender = with_december(sender, source=base)
-    receiver = with_interbank_in(with_fan_in(base.select("id", "account_id", "dest_account_id",
-                                                         "account_bank", "dest_bank", SEC, "_day")))
-    feats = (sender.select("id", *[c for c in FEATURE_COLUMNS if c not in ("acc", "ibft_in")])
-                   .join(receiver.select("id", "acc", "ibft_in"), "id"))
+    base = narrow_base(df).checkpoint(eager=True)
+    feats = sender_features(base).join(receiver_features(base), "id")
     return drop_axes(df).join(feats, "id").select(*TRANSFER.columns, *FEATURE_COLUMNS)
 
 
