@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from ledgerlens.mining.stats import average_path_length
+from ledgerlens.session import ship_package
 
 # Rank error of score cut-offs is about n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 100000
@@ -92,6 +93,7 @@ def fit_forest(matrix: DataFrame, columns: list[str], trees: int = 100, psi: int
     n = matrix.count() if n is None else n
     if n == 0:
         raise ValueError("cannot fit an isolation forest on no rows")
+    ship_package(matrix.sparkSession)
     psi = min(psi, n)
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
     sample = _sample(matrix.select("id", *columns), n, trees, psi, seed)
@@ -141,6 +143,7 @@ def path_lengths(forest: Forest, x: np.ndarray) -> np.ndarray:
 def raw_scores(matrix: DataFrame, forest: Forest, out: str = "_iso_raw") -> DataFrame:
     """Append the raw score -2^(-E[h] / c(psi)) to every row (lower is more anomalous)."""
     spark = matrix.sparkSession
+    ship_package(spark)
     shared = spark.sparkContext.broadcast(forest)
     norm = average_path_length(forest.psi)
     schema = T.StructType(list(matrix.schema.fields) + [T.StructField(out, T.DoubleType())])

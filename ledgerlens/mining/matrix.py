@@ -7,10 +7,13 @@ aggregation passes; only their model-sized results reach the Spark driver.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ledgerlens.domains import TRANSFER
 from ledgerlens.plans.common import collect_config
+from ledgerlens.session import ship_package
 from ledgerlens.sources.raw import read_conformed, read_table
 
 # In/out ratios are shifted off zero before modelling.
@@ -86,23 +89,62 @@ def unstandardize_value(stats: dict[str, tuple[float, float]], column: str, z: f
     return z * scale + mean
 
 
+def gram(df: DataFrame, columns: list[str], center=None):
+    """(n, column sums, cross-product matrix) of ``columns`` minus ``center``.
+
+    Every task folds its Arrow batches into one p x p partial product with
+    numpy; the partials are summed by a Spark aggregation keyed by matrix
+    cell, so the Spark driver receives p * p + p + 1 numbers.
+    """
+    ship_package(df.sparkSession)
+    p = len(columns)
+    shift = np.zeros(p) if center is None else np.asarray(center, dtype=float)
+
+    def partial(batches):
+        n, s, g = 0.0, np.zeros(p), np.zeros((p, p))
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype=float) - shift
+            n += len(x)
+            s += x.sum(axis=0)
+            g += x.T @ x
+        yield pd.DataFrame({"k": np.arange(1 + p + p * p), "v": np.concatenate([[n], s, g.ravel()])})
+
+    cells = (df.select(*columns).mapInPandas(partial, "k int, v double")
+               .groupBy("k").agg(F.sum("v").alias("v")).collect())
+    v = np.zeros(1 + p + p * p)
+    for r in cells:
+        v[r["k"]] = r["v"]
+    return int(round(v[0])), v[1:1 + p], v[1 + p:].reshape(p, p)
+
+
+def covariance(df: DataFrame, columns: list[str], center=None):
+    """(n, mean, population covariance) from one pass; ``center`` near the mean keeps it accurate."""
+    n, s, g = gram(df, columns, center)
+    p = len(columns)
+    shift = np.zeros(p) if center is None else np.asarray(center, dtype=float)
+    if n == 0:
+        return 0, shift, np.zeros((p, p))
+    m = s / n
+    return n, m + shift, g / n - np.outer(m, m)
+
+
 def correlations(matrix: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r of every pair (a before b in model order); NaN when a column is constant.
 
-    One aggregation pass computes all population covariances and deviations.
+    Means come from one aggregation, the centred cross-products from one
+    numpy-per-task pass.
     """
-    aggs = [F.stddev_pop(c).alias(f"s_{i}") for i, c in enumerate(columns)]
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i + 1, len(columns))]
-    aggs += [F.covar_pop(columns[i], columns[j]).alias(f"c_{i}_{j}") for i, j in pairs]
-    row = matrix.agg(*aggs).first()
+    stats = column_stats(matrix, columns)
+    _, _, cov = covariance(matrix, columns, [stats[c][0] for c in columns])
+    sd = np.sqrt(np.clip(np.diag(cov), 0.0, None))
     out = []
-    for i, j in pairs:
-        si, sj, cv = row[f"s_{i}"], row[f"s_{j}"], row[f"c_{i}_{j}"]
-        if not si or not sj or cv is None:
-            r = float("nan")
-        else:
-            r = max(-1.0, min(1.0, cv / (si * sj)))
-        out.append((columns[i], columns[j], r))
+    for i in range(len(columns)):
+        for j in range(i + 1, len(columns)):
+            if sd[i] <= 1e-12 * max(1.0, abs(stats[columns[i]][0])) or sd[j] <= 1e-12 * max(1.0, abs(stats[columns[j]][0])):
+                r = float("nan")
+            else:
+                r = float(max(-1.0, min(1.0, cov[i, j] / (sd[i] * sd[j]))))
+            out.append((columns[i], columns[j], r))
     spark = matrix.sparkSession
     return spark.createDataFrame(out, "feature_a string, feature_b string, r double")
 

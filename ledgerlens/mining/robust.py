@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ledgerlens.mining.matrix import covariance
 from ledgerlens.mining.stats import chi2_ppf
 
 QUANTILE_ACCURACY = 100000
@@ -28,17 +29,9 @@ class RobustFit:
     support: int
 
 
-def moments(df: DataFrame, columns: list[str]) -> tuple[int, np.ndarray, np.ndarray]:
-    p = len(columns)
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)]
-    aggs += [F.covar_pop(columns[i], columns[j]).alias(f"c{i}_{j}") for i in range(p) for j in range(i, p)]
-    row = df.agg(*aggs).first()
-    mean = np.array([row[f"m{i}"] or 0.0 for i in range(p)])
-    cov = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
-    return int(row["n"]), mean, cov
+def moments(df: DataFrame, columns: list[str], center=None) -> tuple[int, np.ndarray, np.ndarray]:
+    """(n, mean, population covariance) in one pass (see ``matrix.covariance``)."""
+    return covariance(df, columns, center)
 
 
 def log_pseudo_det(cov: np.ndarray, rel_tol: float = 1e-10) -> float:
@@ -79,7 +72,7 @@ def fit_mcd(df: DataFrame, columns: list[str], support: float = 0.99, max_iter:
         d2 = squared_distance(columns, mean, prec)
         cut = df.agg(F.percentile_approx(d2, support, QUANTILE_ACCURACY)).first()[0]
         kept = df.where(d2 <= F.lit(cut))
-        _, mean2, cov2 = moments(kept, columns)
+        _, mean2, cov2 = moments(kept, columns, mean)
         det2 = log_pseudo_det(cov2)
         if not det2 < best - 1e-12:
             break
@@ -91,7 +84,7 @@ def fit_mcd(df: DataFrame, columns: list[str], support: float = 0.99, max_iter:
     cov = cov * scale
     prec = np.linalg.pinv(cov)
     inside = df.where(squared_distance(columns, mean, prec) < F.lit(chi2_ppf(0.975, p)))
-    m, mean_r, cov_r = moments(inside, columns)
+    m, mean_r, cov_r = moments(inside, columns, mean)
     if m > p:
         mean, cov = mean_r, cov_r
     return RobustFit(list(columns), mean, cov, np.linalg.pinv(cov), it, m)

@@ -59,6 +59,26 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark context).
+
+    Tasks that run Python (per-tree forest growth, Arrow-batched scoring)
+    unpickle functions from this package; the package is zipped and added
+    with ``addPyFile``, which is harmless where it is already installed.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_ledgerlens_shipped", False):
+        return
+    import shutil
+
+    import ledgerlens
+    pkg_dir = os.path.dirname(os.path.abspath(ledgerlens.__file__))
+    base = os.path.join(tempfile.mkdtemp(prefix="ledgerlens-pkg-"), "ledgerlens")
+    archive = shutil.make_archive(base, "zip", os.path.dirname(pkg_dir), "ledgerlens")
+    sc.addPyFile(archive)
+    sc._ledgerlens_shipped = True
+
+
 def output_path(spark: SparkSession, name: str) -> str:
     """A folder for a named output below the shared working folder."""
     return os.path.join(work_dir(spark), "tables", name)
