@@ -29,8 +29,8 @@ def holdout(df: DataFrame, seed: int = 42, test_share: float = 0.2) -> DataFrame
     return df.withColumn("part", split_column(seed, test_share))
 
 
-def stratified_folds(df: DataFrame, by: list[str], k: int = 5, seed: int = 42) -> DataFrame:
-    """Add ``fold`` (0..k-1): rows of every ``by`` group are dealt round-robin in hash order.
+def stratified_folds(df: DataFrame, by: list[str], k: int = 5, seed: int = 42, out: str = "fold") -> DataFrame:
+    """Add ``out`` (0..k-1): rows of every ``by`` group are dealt round-robin in hash order.
 
     The hash order is made global without one task per group: rows are
     spread over hash buckets, ranked inside each (group, bucket) and offset
@@ -44,7 +44,7 @@ def stratified_folds(df: DataFrame, by: list[str], k: int = 5, seed: int = 42) -
     before = Window.partitionBy(*by).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_sz").over(before), F.lit(0))).drop("_sz")
     return (ranked.join(offsets, [*by, "_bk"], "left")
-                  .withColumn("fold", F.pmod(F.col("_off") + F.col("_rn") - 1, F.lit(k)).cast("int"))
+                  .withColumn(out, F.pmod(F.col("_off") + F.col("_rn") - 1, F.lit(k)).cast("int"))
                   .drop("_h", "_bk", "_rn", "_off"))
 
 
@@ -65,12 +65,12 @@ def oversample(train: DataFrame) -> DataFrame:
     """
     counts = train.groupBy("cluster").agg(
         F.count(F.when(F.col("label") == 1, 1)).alias("_m"), F.count(F.when(F.col("label") == 0, 1)).alias("_n"))
-    anomalies = stratified_folds(train.where(F.col("label") == 1), ["cluster"], k=1 << 30)
+    anomalies = stratified_folds(train.where(F.col("label") == 1), ["cluster"], k=1 << 30, out="_slot")
     anomalies = anomalies.join(counts, "cluster")
-    reps = (F.floor(F.col("_n") / F.col("_m")) + F.when(F.col("fold") < F.pmod(F.col("_n"), F.col("_m")), 1)
+    reps = (F.floor(F.col("_n") / F.col("_m")) + F.when(F.col("_slot") < F.pmod(F.col("_n"), F.col("_m")), 1)
             .otherwise(0)).cast("int")
     repeated = (anomalies.withColumn("_rep", reps).where(F.col("_rep") > 0)
                          .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_rep") - 1)))
-                         .drop("_rep", "_m", "_n", "fold"))
+                         .drop("_rep", "_m", "_n", "_slot"))
     normal = train.where(F.col("label") == 0).withColumn("copy", F.lit(0))
     return normal.unionByName(repeated)

@@ -97,6 +97,10 @@ def run_stream(spark: SparkSession, source: str, domain: Domain, checkpoint: str
     reader = spark.readStream.schema(domain.raw_schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if os.path.isfile(source):
+        # A stream source is a folder: watch the file's folder for that one name.
+        reader = reader.option("pathGlobFilter", os.path.basename(source))
+        source = os.path.dirname(source)
     query = (reader.parquet(source).writeStream.foreachBatch(process)
                    .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
