@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.domains import TRANSFER
 from ledgerlens.plans.common import collect_config
@@ -29,11 +29,19 @@ def model_features(catalog: DataFrame, domain: str) -> list[str]:
     return [r["feature"] for r in sorted(rows, key=lambda r: r["model_order"])]
 
 
+def first_events(df: DataFrame, time_col: str, key: str = "account_id") -> DataFrame:
+    """(lowest id, key, time) per (key, time) among rows with a time; a NULL key is one value.
+
+    A plain grouped minimum, so even a (key, time) holding a large share of
+    all rows is reduced map-side before any shuffle.
+    """
+    return (df.where(F.col(time_col).isNotNull()).groupBy(key, time_col)
+              .agg(F.min("id").alias("id")).select("id", key, time_col))
+
+
 def dedupe_events(df: DataFrame, time_col: str, key: str = "account_id") -> DataFrame:
-    """Drop rows without a time and keep the lowest id per (key, time); a NULL key is one value."""
-    w = Window.partitionBy(key, time_col).orderBy("id")
-    return (df.where(F.col(time_col).isNotNull())
-              .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn"))
+    """The rows of ``df`` kept by ``first_events``."""
+    return df.join(first_events(df, time_col, key).select("id"), "id", "left_semi")
 
 
 def model_matrix(features: DataFrame, columns: list[str], time_col: str) -> DataFrame:

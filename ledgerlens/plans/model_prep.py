@@ -11,8 +11,7 @@ from ledgerlens.sources.raw import read_conformed, read_table
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One transfer per account and event time (lowest id), as modelling expects."""
-    rows = mx.dedupe_events(read_conformed(spark, data_dir, TRANSFER), TRANSFER.time_col)
-    return rows.select("id", "account_id", "transaction_date")
+    return mx.first_events(read_conformed(spark, data_dir, TRANSFER), TRANSFER.time_col)
 
 
 def _columns(spark, data_dir):
