@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -26,15 +28,23 @@ def inertia_one(df: DataFrame, columns: list[str]) -> float:
     return float(row["n"] * sum((row[c] or 0.0) for c in columns))
 
 
-def inertia_curve(outliers: DataFrame, columns: list[str], ks: list[int], seed: int = 42) -> list[tuple[int, float]]:
+def inertia_curve(outliers: DataFrame, columns: list[str], ks: list[int], seed: int = 42,
+                  parallel: int = 8) -> list[tuple[int, float]]:
+    """Within-cluster sum of squares for each k.
+
+    The fits are independent, so up to ``parallel`` of them are submitted
+    at once from driver threads; each is itself a distributed MLlib job.
+    """
     vec = _vectors(outliers, columns).select("features").cache()
-    curve = []
-    for k in ks:
+
+    def cost(k: int) -> tuple[int, float]:
         if k == 1:
-            curve.append((1, inertia_one(outliers, columns)))
-        else:
-            model = KMeans(k=k, seed=seed, featuresCol="features").fit(vec)
-            curve.append((k, float(model.summary.trainingCost)))
+            return 1, inertia_one(outliers, columns)
+        model = KMeans(k=k, seed=seed, featuresCol="features").fit(vec)
+        return k, float(model.summary.trainingCost)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(ks)))) as pool:
+        curve = list(pool.map(cost, ks))
     vec.unpersist()
     return curve
 
