@@ -53,6 +53,11 @@ def readiness(n_rows: int, share: float, total: int | None = None) -> str:
     return "ready"
 
 
+def model_rows(features: DataFrame, columns: list[str], time_col: str) -> DataFrame:
+    """The columns modelling reads, checkpointed once, so features are computed a single time."""
+    return features.select("id", "account_id", time_col, *columns).checkpoint(eager=True)
+
+
 def prepare_matrix(features: DataFrame, columns: list[str], time_col: str) -> DataFrame:
     """The model matrix, checkpointed to the shared working folder (it is scanned many times)."""
     return model_matrix(features, columns, time_col).checkpoint(eager=True)
@@ -168,12 +173,13 @@ def rules_of(fitted: dict, columns: list[str]) -> list[tuple]:
 
 def mine(features: DataFrame, columns: list[str], time_col: str, domain: str, segment: str = "all",
          model: str = "iso", share: float = 0.10, seed: int = 42, total_rows: int | None = None) -> Mined:
-    n = features.count()
+    rows = model_rows(features, columns, time_col)
+    n = rows.count()
     status = readiness(n, share, total_rows)
     result = Mined(domain, segment, status, n, columns=list(columns))
     if status != "ready":
         return result
-    matrix = prepare_matrix(features, columns, time_col)
+    matrix = prepare_matrix(rows, columns, time_col)
     z, scored, _ = score(matrix, columns, model, share, seed)
     result.scored = scored
     anomalies = scored.where(F.col("outlier_status") == -1)
