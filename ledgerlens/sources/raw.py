@@ -29,6 +29,31 @@ def read_raw(spark: SparkSession, path: str, domain: Domain) -> DataFrame:
     return spark.read.schema(domain.raw_schema).parquet(path)
 
 
+def read_raw_csv(spark: SparkSession, path: str, domain: Domain) -> DataFrame:
+    """Scan headed CSV event files, binding columns by header name.
+
+    Every column is read as text (no type inference, so ids keep leading
+    zeros), columns the domain does not name are dropped, missing ones are
+    NULL, and the rest are cast to the declared types; values that do not
+    cast become NULL.
+    """
+    text = (spark.read.option("header", True).option("inferSchema", False)
+                 .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    present = set(text.columns)
+    cols = []
+    for f in domain.raw_schema.fields:
+        src = F.col(f"`{f.name}`") if f.name in present else F.lit(None)
+        cols.append(src.try_cast(f.dataType).alias(f.name))
+    return text.select(*cols)
+
+
+def read_features(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Scan a stored feature table, by folder, file or glob (Parquet, or headed CSV)."""
+    if fmt == "csv":
+        return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    return spark.read.parquet(path)
+
+
 def conform(raw: DataFrame, domain: Domain) -> DataFrame:
     """Parse event time and keep one row per id (repeated ids are exact copies)."""
     cols = [parse_event_time(F.col(c)).alias(c) if c == domain.time_col else F.col(c)

@@ -17,7 +17,9 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Overwrite ``path`` with headed CSV; one file only when asked for."""
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    # Values keep their spaces: the CSV writer trims them unless told not to.
+    (out.write.mode("overwrite").option("header", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
