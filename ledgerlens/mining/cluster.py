@@ -18,10 +18,23 @@ ROWS_PER_CLUSTER = 100
 MAX_CLUSTERS = 20
 
 
+ROWS_PER_FIT_PARTITION = 500_000
+
+
 def _vectors(df: DataFrame, columns: list[str], out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=columns, outputCol=out, handleInvalid="keep").transform(df)
 
 
+def fixed_layout(df: DataFrame, n: int) -> DataFrame:
+    """Rows laid out by a hash of id and sorted by id in every partition.
+
+    MLlib's seeded k-means still depends on how rows are partitioned; fixing
+    the layout from the data alone makes the clustering reproducible.
+    """
+    parts = max(1, -(-n // ROWS_PER_FIT_PARTITION))
+    return df.repartition(parts, "id").sortWithinPartitions("id")
+
+
 def inertia_one(df: DataFrame, columns: list[str]) -> float:
     """Within-cluster sum of squares for a single cluster (n times the total variance)."""
     row = df.agg(F.count(F.lit(1)).alias("n"), *[F.var_pop(c).alias(c) for c in columns]).first()
@@ -35,7 +48,7 @@ def inertia_curve(outliers: DataFrame, columns: list[str], ks: list[int], seed:
     The fits are independent, so up to ``parallel`` of them are submitted
     at once from driver threads; each is itself a distributed MLlib job.
     """
-    vec = _vectors(outliers, columns).select("features").cache()
+    vec = _vectors(fixed_layout(outliers, outliers.count()), columns).select("features").cache()
 
     def cost(k: int) -> tuple[int, float]:
         if k == 1:
@@ -55,6 +68,8 @@ def choose_k(outliers: DataFrame, columns: list[str], seed: int = 42, m: int | N
     m = outliers.count() if m is None else m
     if m <= SMALL_OUTLIER_SET:
         return 1, []
+    if "id" not in outliers.columns:
+        raise ValueError("choose_k needs the id column to fix the row layout")
     top = min(m // ROWS_PER_CLUSTER, MAX_CLUSTERS)
     curve = inertia_curve(outliers, columns, list(range(1, top)), seed)
     k = knee([c[0] for c in curve], [c[1] for c in curve])
@@ -65,7 +80,7 @@ def cluster_outliers(outliers: DataFrame, columns: list[str], k: int, seed: int
     """Append ``label``: a k-means cluster, numbered by centroid order for stable output."""
     if k <= 1:
         return outliers.withColumn("label", F.lit(0))
-    vec = _vectors(outliers, columns)
+    vec = _vectors(fixed_layout(outliers, outliers.count()), columns)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="_c").fit(vec)
     centres = [tuple(c) for c in model.clusterCenters()]
     order = sorted(range(len(centres)), key=lambda i: centres[i])

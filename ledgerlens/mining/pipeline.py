@@ -188,7 +188,7 @@ def mine(features: DataFrame, columns: list[str], time_col: str, domain: str, se
     if m < MIN_ANOMALIES:
         result.status = "no anomalies"
         return result
-    k, curve = cluster.choose_k(anomalies.select(*columns), columns, seed, m)
+    k, curve = cluster.choose_k(anomalies.select("id", *columns), columns, seed, m)
     result.curve = curve
     labelled = cluster.cluster_outliers(anomalies.select("id", *columns), columns, k, seed)
     result.clusters = k

@@ -117,7 +117,7 @@ def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inertia curve of k-means on the anomalies and the chosen number of clusters."""
     anomalies, _, cols = _anomalies(spark, data_dir)
     m = anomalies.count()
-    k, curve = cluster.choose_k(anomalies.select(*cols), cols, DEFAULT_SEED, m)
+    k, curve = cluster.choose_k(anomalies.select("id", *cols), cols, DEFAULT_SEED, m)
     rows = [(int(kk), float(v), kk == k) for kk, v in curve] or [(k, None, True)]
     if not any(r[2] for r in rows):
         rows.append((k, None, True))
@@ -127,7 +127,7 @@ def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def _clustered(spark, data_dir):
     anomalies, scored, cols = _anomalies(spark, data_dir)
     m = anomalies.count()
-    k, _ = cluster.choose_k(anomalies.select(*cols), cols, DEFAULT_SEED, m)
+    k, _ = cluster.choose_k(anomalies.select("id", *cols), cols, DEFAULT_SEED, m)
     return cluster.cluster_outliers(anomalies.select("id", *cols), cols, k, DEFAULT_SEED), scored, cols, k
 
 

@@ -119,6 +119,18 @@ def test_choose_k_small_set_is_one(spark):
     assert cluster.choose_k(df, ["a", "b"])[0] == 1
 
 
+def test_clustering_does_not_depend_on_partitioning(spark):
+    rng = np.random.default_rng(4)
+    x = np.vstack([rng.normal(c, 0.5, (150, 2)) for c in (0, 5, 10)])
+    df = _frame(spark, x, ["a", "b"])
+    k1, curve1 = cluster.choose_k(df.repartition(3), ["a", "b"], seed=1)
+    k2, curve2 = cluster.choose_k(df.repartition(11), ["a", "b"], seed=1)
+    assert k1 == k2 and np.allclose([c[1] for c in curve1], [c[1] for c in curve2])
+    a = cluster.cluster_outliers(df.repartition(3), ["a", "b"], 3, seed=1).toPandas().set_index("id")["label"]
+    b = cluster.cluster_outliers(df.repartition(7), ["a", "b"], 3, seed=1).toPandas().set_index("id")["label"]
+    assert a.sort_index().equals(b.sort_index())
+
+
 def test_best_split_respects_min_leaf():
     n = np.zeros((1, 3, 2))
     w = np.zeros((1, 3, 2))
