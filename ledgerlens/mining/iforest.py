@@ -68,24 +68,36 @@ def _grow(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[tuple
     return [tuple(n) for n in nodes]
 
 
+def _unit(*cols) -> F.Column:
+    """A uniform number in [0, 1) from a hash of the given columns."""
+    return F.pmod(F.xxhash64(*cols), F.lit(1 << 40)) / F.lit(float(1 << 40))
+
+
 def _sample(matrix: DataFrame, n: int, trees: int, psi: int, seed: int) -> DataFrame:
     """(tree, row) pairs: each tree gets exactly psi rows, chosen by hashes of id.
 
-    With plenty of rows each row joins at most one tree (one hash per row);
-    otherwise every tree draws independently from all rows.
+    With plenty of rows each row joins at most one tree (one hash per row).
+    Otherwise every tree takes the psi rows with the smallest hash of
+    (id, tree); rows far above that rank are filtered before the per-tree
+    ranking, and the filter is dropped if it ever leaves a tree short.
     """
-    rank = F.xxhash64(F.col("id"), F.lit(seed), F.lit(7))
     if n >= 4 * trees * psi:
         keep = 2.0 * trees * psi / n
-        u = F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-        picked = (matrix.where(u < F.lit(keep))
+        picked = (matrix.where(_unit(F.col("id"), F.lit(seed)) < F.lit(keep))
                         .withColumn("tree", F.pmod(F.xxhash64(F.col("id"), F.lit(seed), F.lit(3)),
-                                                   F.lit(trees)).cast("int")))
+                                                   F.lit(trees)).cast("int"))
+                        .withColumn("_u", _unit(F.col("id"), F.lit(seed), F.lit(7))))
     else:
-        picked = matrix.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-        rank = F.xxhash64(F.col("id"), F.lit(seed), F.col("tree"))
-    w = Window.partitionBy("tree").orderBy(rank, F.col("id"))
-    return picked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= psi).drop("_r")
+        every = (matrix.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+                       .withColumn("_u", _unit(F.col("id"), F.lit(seed), F.col("tree"))))
+        keep = min(1.0, 4.0 * psi / max(n, 1))
+        picked = every.where(F.col("_u") < F.lit(keep))
+        if keep < 1.0:
+            short = picked.groupBy("tree").count().where(F.col("count") >= psi).count() < trees
+            if short:
+                picked = every
+    w = Window.partitionBy("tree").orderBy(F.col("_u"), F.col("id"))
+    return picked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= psi).drop("_r", "_u")
 
 
 def fit_forest(matrix: DataFrame, columns: list[str], trees: int = 100, psi: int = 256,
