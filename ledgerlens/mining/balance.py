@@ -74,3 +74,67 @@ def oversample(train: DataFrame) -> DataFrame:
                          .drop("_rep", "_m", "_n", "_slot"))
     normal = train.where(F.col("label") == 0).withColumn("copy", F.lit(0))
     return normal.unionByName(repeated)
+
+
+def smote_k(m: int) -> int:
+    """Neighbours used for a cluster with m anomalies: 2 with 4-9 anomalies, else 5."""
+    return 2 if m <= 9 else 5
+
+
+def smote(train: DataFrame, columns: list[str], scale: dict | None = None, seed: int = 42) -> DataFrame:
+    """Each cluster's training rows plus synthetic anomalies x + u (neighbour - x).
+
+    Clusters with four or more anomalies get as many synthetic rows as they
+    lack to match their normal rows; neighbours are the exact nearest
+    anomalies of the same cluster (distances on scaled features).  Row i of
+    m anomalies makes (N - m) // m synthetic rows, one more for the first
+    (N - m) % m rows in hash order; its neighbour and step u come from
+    hashes of (id, copy, seed).
+    """
+    from ledgerlens.mining.neighbours import nearest_neighbours
+    from ledgerlens.plans.common import collect_config
+
+    rows = train.select("cluster", "id", "label", *columns)
+    counts = {r["cluster"]: (r["m"], r["n"]) for r in collect_config(rows.groupBy("cluster").agg(
+        F.count(F.when(F.col("label") == 1, 1)).alias("m"), F.count(F.when(F.col("label") == 0, 1)).alias("n")),
+        "clusters")}
+    eligible = {c: smote_k(m) for c, (m, n) in counts.items() if m >= 4 and n > m}
+    out = rows.withColumn("synthetic", F.lit(False)).withColumn("copy", F.lit(0))
+    if not eligible:
+        return out
+    anomalies = rows.where((F.col("label") == 1) & F.col("cluster").isin(list(eligible)))
+    parts = []
+    for k in sorted(set(eligible.values())):
+        group = anomalies.where(F.col("cluster").isin([c for c, kk in eligible.items() if kk == k]))
+        nb = nearest_neighbours(group, "cluster", columns, k, scale, seed=seed)
+        parts.append(nb.withColumn("k", F.lit(k)))
+    nb = parts[0]
+    for p in parts[1:]:
+        nb = nb.unionByName(p)
+    # Neighbour list positions 0..k-1 per distinct vector, nearest first.
+    pos = Window.partitionBy("grp", "vid").orderBy("dist", "nbr", "_t")
+    slots = (nb.withColumn("_t", F.explode(F.sequence(F.lit(1), F.col("take"))))
+               .withColumn("pos", F.row_number().over(pos) - 1)
+               .select(F.col("grp").alias("cluster"), "vid", "nbr", "pos", "k"))
+    # Every anomaly row's vector id: the lowest id among identical rows of its cluster.
+    firsts = anomalies.groupBy("cluster", *columns).agg(F.min("id").alias("vid"))
+    with_vid = anomalies.join(firsts, ["cluster", *columns])
+    need = {c: counts[c][1] - counts[c][0] for c in eligible}
+    quota = train.sparkSession.createDataFrame([(int(c), int(counts[c][0]), int(need[c])) for c in eligible],
+                                               "cluster int, _m long, _need long")
+    ranked = stratified_folds(with_vid, ["cluster"], k=1 << 30, seed=seed, out="_slot").join(quota, "cluster")
+    reps = (F.floor(F.col("_need") / F.col("_m"))
+            + F.when(F.col("_slot") < F.pmod(F.col("_need"), F.col("_m")), 1).otherwise(0)).cast("int")
+    copies = (ranked.withColumn("_rep", reps).where(F.col("_rep") > 0)
+                    .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_rep")))))
+    k_of = F.create_map(*[x for c, k in eligible.items() for x in (F.lit(int(c)), F.lit(k))])
+    copies = copies.withColumn("pos", F.pmod(F.xxhash64("id", "copy", F.lit(seed)), k_of[F.col("cluster")]).cast("int"))
+    copies = copies.join(slots.select("cluster", "vid", "pos", "nbr"), ["cluster", "vid", "pos"], "left")
+    nbr_values = anomalies.select(F.col("id").alias("nbr"), *[F.col(c).alias(f"_n_{c}") for c in columns])
+    copies = copies.join(nbr_values, "nbr", "left")
+    u = F.pmod(F.xxhash64("id", "copy", F.lit(seed), F.lit(1)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    synth = copies.select(
+        "cluster", "id", F.lit(1).alias("label"),
+        *[(F.col(c) + u * (F.coalesce(F.col(f"_n_{c}"), F.col(c)) - F.col(c))).alias(c) for c in columns],
+        F.lit(True).alias("synthetic"), "copy")
+    return out.unionByName(synth)

@@ -168,6 +168,18 @@ def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance.oversample(train.join(small.select("cluster"), "cluster")).select("cluster", "id", "label", "copy")
 
 
+def smote_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows of every cluster plus synthetic anomalies towards their nearest anomaly neighbours."""
+    mined = _mined(spark, data_dir)
+    if mined.training is None:
+        return spark.createDataFrame([], "cluster int, id long, label int, synthetic boolean, copy int")
+    from ledgerlens.mining.matrix import column_stats
+    train = mined.training.where(F.col("part") == "train")
+    stats = column_stats(train, mined.columns)
+    scale = {c: stats[c][1] for c in mined.columns}
+    return balance.smote(train, mined.columns, scale, DEFAULT_SEED)
+
+
 def fit_rule_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes of each cluster's fitted tree: path, split, size, class weights, prediction."""
     mined = _mined(spark, data_dir)

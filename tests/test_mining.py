@@ -138,3 +138,15 @@ def test_best_split_respects_min_leaf():
     w[...] = n
     assert trees.best_split(n, w, [np.array([1.0, 2.0])], min_leaf=1, min_split=2) == (0, 0)
     assert trees.best_split(n, w, [np.array([1.0, 2.0])], min_leaf=3, min_split=2) is None
+
+
+def test_smote_balances_with_points_between_neighbours(spark):
+    rng = np.random.default_rng(6)
+    normal = [(i, 0, 0, float(v)) for i, v in enumerate(rng.normal(0, 1, 60))]
+    anomalies = [(100 + i, 1, 0, float(v)) for i, v in enumerate([8.0, 8.5, 9.0, 9.5, 10.0, 10.0, 12.0])]
+    df = spark.createDataFrame(normal + anomalies, "id long, label int, cluster int, x double")
+    out = balance.smote(df, ["x"], seed=3).toPandas()
+    assert (out["label"] == 1).sum() == (out["label"] == 0).sum() == 60
+    synth = out[out["synthetic"]]
+    assert len(synth) == 53
+    assert synth["x"].between(8.0, 12.0).all()
