@@ -11,10 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from ledgerlens.mining.matrix import covariance
 from ledgerlens.mining.stats import chi2_ppf
+from ledgerlens.session import ship_package
 
 QUANTILE_ACCURACY = 100000
 
@@ -59,31 +60,48 @@ def squared_distance(columns: list[str], location: np.ndarray, precision: np.nda
     return out
 
 
+def with_squared_distance(df: DataFrame, columns: list[str], location: np.ndarray, precision: np.ndarray,
+                          out: str = "_d2") -> DataFrame:
+    """Append the squared distance, computed per Arrow batch with numpy (cheap to plan each iteration)."""
+    ship_package(df.sparkSession)
+    schema = T.StructType(list(df.schema.fields) + [T.StructField(out, T.DoubleType())])
+    loc, prec = np.asarray(location, dtype=float), np.asarray(precision, dtype=float)
+
+    def add(batches):
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype=float) - loc
+            pdf[out] = np.einsum("ij,jk,ik->i", x, prec, x) if len(x) else np.zeros(0)
+            yield pdf
+
+    return df.mapInPandas(add, schema)
+
+
 def fit_mcd(df: DataFrame, columns: list[str], support: float = 0.99, max_iter: int = 10) -> RobustFit:
     """Concentration steps keeping the ``support`` share of rows nearest the current fit,
     until the (pseudo-)determinant stops falling; then the consistency correction
     and one reweighting step on rows inside the 97.5% chi-square contour."""
     p = len(columns)
+    df = df.select(*columns)
     n, mean, cov = moments(df, columns)
     best = log_pseudo_det(cov)
     it = 0
     for it in range(1, max_iter + 1):
         prec = np.linalg.pinv(cov)
-        d2 = squared_distance(columns, mean, prec)
-        cut = df.agg(F.percentile_approx(d2, support, QUANTILE_ACCURACY)).first()[0]
-        kept = df.where(d2 <= F.lit(cut))
+        scored = with_squared_distance(df, columns, mean, prec)
+        cut = scored.agg(F.percentile_approx("_d2", support, QUANTILE_ACCURACY)).first()[0]
+        kept = scored.where(F.col("_d2") <= F.lit(cut)).drop("_d2")
         _, mean2, cov2 = moments(kept, columns, mean)
         det2 = log_pseudo_det(cov2)
         if not det2 < best - 1e-12:
             break
         mean, cov, best = mean2, cov2, det2
     prec = np.linalg.pinv(cov)
-    d2 = squared_distance(columns, mean, prec)
-    med = df.agg(F.percentile_approx(d2, 0.5, QUANTILE_ACCURACY)).first()[0] or 0.0
+    med = with_squared_distance(df, columns, mean, prec).agg(
+        F.percentile_approx("_d2", 0.5, QUANTILE_ACCURACY)).first()[0] or 0.0
     scale = med / chi2_ppf(0.5, p) if med > 0 else 1.0
     cov = cov * scale
     prec = np.linalg.pinv(cov)
-    inside = df.where(squared_distance(columns, mean, prec) < F.lit(chi2_ppf(0.975, p)))
+    inside = with_squared_distance(df, columns, mean, prec).where(F.col("_d2") < F.lit(chi2_ppf(0.975, p))).drop("_d2")
     m, mean_r, cov_r = moments(inside, columns, mean)
     if m > p:
         mean, cov = mean_r, cov_r
