@@ -92,9 +92,10 @@ def standardize(matrix: DataFrame, stats: dict[str, tuple[float, float]]) -> Dat
     return matrix.select(*cols)
 
 
-def unstandardize_value(stats: dict[str, tuple[float, float]], column: str, z: float) -> float:
-    mean, scale = stats[column]
-    return z * scale + mean
+def unstandardize(zs: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFrame:
+    """The inverse of ``standardize``: x = z * scale + mean."""
+    return zs.select(*[((F.col(c) * F.lit(stats[c][1])) + F.lit(stats[c][0])).alias(c) if c in stats else F.col(c)
+                       for c in zs.columns])
 
 
 def gram(df: DataFrame, columns: list[str], center=None):

@@ -144,10 +144,18 @@ def outlier_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(k, value, "squared_euclidean")], "clusters int, silhouette double, distance string")
 
 
+# Mining runs already done in this application, by input folder and settings: the per-step
+# queries expose stages of one run, so they share it instead of mining again.
+_RUNS: dict = {}
+
+
 def _mined(spark, data_dir, domain="transfer", model="iso", share=DEFAULT_SHARE):
-    cols = model_features(_catalog(spark, data_dir), domain)
-    return pipeline.mine(domain_features(spark, data_dir, domain), cols, TIME_COLUMN[domain], domain,
-                         model=model, share=share, seed=DEFAULT_SEED)
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), domain, model, share, DEFAULT_SEED)
+    if key not in _RUNS:
+        cols = model_features(_catalog(spark, data_dir), domain)
+        _RUNS[key] = pipeline.mine(domain_features(spark, data_dir, domain), cols, TIME_COLUMN[domain], domain,
+                                   model=model, share=share, seed=DEFAULT_SEED)
+    return _RUNS[key]
 
 
 def tree_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,3 +150,15 @@ def test_smote_balances_with_points_between_neighbours(spark):
     synth = out[out["synthetic"]]
     assert len(synth) == 53
     assert synth["x"].between(8.0, 12.0).all()
+
+
+def test_standardize_round_trip(spark):
+    from ledgerlens.mining.matrix import column_stats, standardize, unstandardize
+    rng = np.random.default_rng(8)
+    df = _frame(spark, np.column_stack([rng.normal(5, 2, 80), np.full(80, 3.0)]), ["a", "b"])
+    stats = column_stats(df, ["a", "b"])
+    assert stats["b"][1] == 1.0
+    z = standardize(df, stats).toPandas()
+    assert abs(z["a"].mean()) < 1e-9 and (z["b"] == 0).all()
+    back = unstandardize(standardize(df, stats), stats).toPandas().sort_values("id")
+    assert np.allclose(back["a"], df.toPandas().sort_values("id")["a"])
