@@ -22,16 +22,18 @@ def conditional_rank(df: DataFrame, key: str, flags: dict[str, Column], period:
     is added from a small (key, day) summary, so no partition ever holds a
     whole month of a hot key.  ``source`` (default ``df``) feeds that summary.
     """
-    flagged = df
-    for name, cond in flags.items():
-        flagged = flagged.withColumn(f"_q_{name}", F.coalesce(cond, F.lit(False)))
-
+    # One window specification for every flag: the rank of a qualifying row is one plus the
+    # qualifying rows strictly earlier in its group, so all flags share a single sort.
+    # A partition of unknown times holds only unknown times, and those all tie at rank 1.
+    earlier = Window.partitionBy(F.col(key), F.col(DAYCOL)).orderBy(F.col(SEC)) \
+                    .rangeBetween(Window.unboundedPreceding, -1)
     outs = {}
-    for name in flags:
-        q = F.col(f"_q_{name}")
-        w = Window.partitionBy(F.col(key), F.col(DAYCOL), q).orderBy(F.col(SEC))
-        outs[name] = F.when(q, F.rank().over(w)).otherwise(F.lit(0)).cast("long")
-    ranked = flagged.withColumns(outs)
+    for name, cond in flags.items():
+        q = F.coalesce(cond, F.lit(False))
+        before = F.count(F.when(q, F.lit(1))).over(earlier)
+        outs[name] = F.when(q, F.when(F.col(SEC).isNull(), F.lit(1)).otherwise(before + 1)) \
+                      .otherwise(F.lit(0)).cast("long")
+    ranked = df.withColumns(outs)
 
     if period == "month":
         src = source if source is not None else df
@@ -51,7 +53,7 @@ def conditional_rank(df: DataFrame, key: str, flags: dict[str, Column], period:
         ranked = ranked.drop(*[f"_o_{n}" for n in flags])
     elif period != "day":
         raise ValueError(f"unknown rank period {period!r}")
-    return ranked.drop(*[f"_q_{n}" for n in flags])
+    return ranked
 
 
 def daily_dense_rank(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
