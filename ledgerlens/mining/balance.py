@@ -1,8 +1,9 @@
 """Training sets per anomaly cluster: hold-out, folds, class balancing.
 
 Rows keep a ``label`` (1 anomaly, 0 normal) and a ``cluster``.  Normal rows
-belong to every cluster's training set, so they are repeated once per
-cluster (at most 20 clusters).
+belong to every cluster's training set; they are stored once, under the
+shared cluster id ``SHARED``, and every per-cluster computation adds them
+(histogram counts, evaluation, balancing quotas) instead of copying them.
 """
 
 from __future__ import annotations
@@ -12,18 +13,35 @@ from pyspark.sql import DataFrame, Window, functions as F
 from ledgerlens.mining.matrix import split_column
 
 FOLD_BUCKETS = 1024
+SHARED = -1
 
 
-def training_sets(scored: DataFrame, clusters: list[int]) -> DataFrame:
-    """For each cluster: its anomalies (label 1) plus all normal rows (label 0)."""
+def training_sets(scored: DataFrame) -> DataFrame:
+    """Anomalies (label 1) under their cluster, normal rows (label 0) once under ``SHARED``."""
     anomalies = (scored.where(F.col("outlier_status") == -1)
                        .withColumn("cluster", F.col("label").cast("int")).withColumn("y", F.lit(1)))
-    ids = F.array(*[F.lit(int(c)) for c in clusters])
     normal = (scored.where(F.col("outlier_status") != -1)
-                    .withColumn("cluster", F.explode(ids)).withColumn("y", F.lit(0)))
+                    .withColumn("cluster", F.lit(SHARED)).withColumn("y", F.lit(0)))
     return anomalies.unionByName(normal).drop("label").withColumnRenamed("y", "label")
 
 
+def expand_shared(train: DataFrame, clusters: list[int]) -> DataFrame:
+    """The explicit per-cluster view: shared normal rows repeated under every cluster."""
+    ids = F.array(*[F.lit(int(c)) for c in clusters])
+    own = train.where(F.col("cluster") != SHARED)
+    return own.unionByName(train.where(F.col("cluster") == SHARED).withColumn("cluster", F.explode(ids)))
+
+
+def class_counts(train: DataFrame) -> dict[int, tuple[int, int]]:
+    """{cluster: (anomalies, normal rows)} where normal rows include the shared ones."""
+    from ledgerlens.plans.common import collect_config
+    rows = collect_config(train.groupBy("cluster").agg(
+        F.count(F.when(F.col("label") == 1, 1)).alias("m"), F.count(F.when(F.col("label") == 0, 1)).alias("n")),
+        "clusters")
+    shared = sum(r["n"] for r in rows if r["cluster"] == SHARED)
+    return {r["cluster"]: (r["m"], r["n"] + shared) for r in rows if r["cluster"] != SHARED}
+
+
 def holdout(df: DataFrame, seed: int = 42, test_share: float = 0.2) -> DataFrame:
     """Add ``part``: 'train' or 'test' from a seeded hash of id (unstratified)."""
     return df.withColumn("part", split_column(seed, test_share))
@@ -48,13 +66,17 @@ def stratified_folds(df: DataFrame, by: list[str], k: int = 5, seed: int = 42, o
                   .drop("_h", "_bk", "_rn", "_off"))
 
 
-def balance_weights(train: DataFrame) -> DataFrame:
-    """Add ``weight``: anomalies of a cluster weigh (normal rows / anomalies) of its
-    training part, normal rows 1; the weighted classes are equal in size."""
-    counts = train.groupBy("cluster").agg(
-        F.count(F.when(F.col("label") == 1, 1)).alias("_m"), F.count(F.when(F.col("label") == 0, 1)).alias("_n"))
-    w = F.when(F.col("label") == 1, F.try_divide(F.col("_n").cast("double"), F.col("_m"))).otherwise(F.lit(1.0))
-    return train.join(counts, "cluster").withColumn("weight", F.coalesce(w, F.lit(1.0))).drop("_m", "_n")
+def balance_weights(train: DataFrame, counts: dict | None = None) -> DataFrame:
+    """Add ``weight``: anomalies of a cluster weigh (normal rows / anomalies), normal rows 1,
+    so the weighted classes of every cluster are equal in size.  ``counts``
+    (default: those of ``train``) lets the training part set the weights of all rows."""
+    counts = class_counts(train) if counts is None else counts
+    if not counts:
+        return train.withColumn("weight", F.lit(1.0))
+    ratio = F.create_map(*[x for c, (m, n) in counts.items()
+                           for x in (F.lit(int(c)), F.lit(float(n) / m if m else 1.0))])
+    w = F.when(F.col("label") == 1, ratio[F.col("cluster")]).otherwise(F.lit(1.0))
+    return train.withColumn("weight", F.coalesce(w, F.lit(1.0)))
 
 
 def oversample(train: DataFrame) -> DataFrame:
@@ -63,8 +85,9 @@ def oversample(train: DataFrame) -> DataFrame:
     Row i of m anomalies is repeated N // m times, plus once more for the
     first N % m rows in hash order, so the total is exactly N.
     """
-    counts = train.groupBy("cluster").agg(
-        F.count(F.when(F.col("label") == 1, 1)).alias("_m"), F.count(F.when(F.col("label") == 0, 1)).alias("_n"))
+    sizes = class_counts(train)
+    counts = train.sparkSession.createDataFrame([(int(c), int(m), int(n)) for c, (m, n) in sizes.items()],
+                                                "cluster int, _m long, _n long")
     anomalies = stratified_folds(train.where(F.col("label") == 1), ["cluster"], k=1 << 30, out="_slot")
     anomalies = anomalies.join(counts, "cluster")
     reps = (F.floor(F.col("_n") / F.col("_m")) + F.when(F.col("_slot") < F.pmod(F.col("_n"), F.col("_m")), 1)
@@ -92,12 +115,9 @@ def smote(train: DataFrame, columns: list[str], scale: dict | None = None, seed:
     hashes of (id, copy, seed).
     """
     from ledgerlens.mining.neighbours import nearest_neighbours
-    from ledgerlens.plans.common import collect_config
 
     rows = train.select("cluster", "id", "label", *columns)
-    counts = {r["cluster"]: (r["m"], r["n"]) for r in collect_config(rows.groupBy("cluster").agg(
-        F.count(F.when(F.col("label") == 1, 1)).alias("m"), F.count(F.when(F.col("label") == 0, 1)).alias("n")),
-        "clusters")}
+    counts = class_counts(rows)
     eligible = {c: smote_k(m) for c, (m, n) in counts.items() if m >= 4 and n > m}
     out = rows.withColumn("synthetic", F.lit(False)).withColumn("copy", F.lit(0))
     if not eligible:

@@ -69,11 +69,29 @@ def score(matrix: DataFrame, columns: list[str], model: str, share: float, seed:
     return z, detect(z, columns, model, share, seed), stats
 
 
+def _with_shared(hists: dict, clusters: list[int]) -> dict:
+    """Per-cluster histograms with the shared normal rows' counts added to every cluster."""
+    out = {}
+    nodes = {nd for (_, nd) in hists}
+    for c in clusters:
+        for nd in nodes:
+            own, shared = hists.get((c, nd)), hists.get((balance.SHARED, nd))
+            if own is None and shared is None:
+                continue
+            if own is None:
+                out[(c, nd)] = (shared[0].copy(), shared[1].copy())
+            elif shared is None:
+                out[(c, nd)] = own
+            else:
+                out[(c, nd)] = (own[0] + shared[0], own[1] + shared[1])
+    return out
+
+
 def fit_trees(train: DataFrame, columns: list[str], clusters: list[int], seed: int):
     """Grow one tree per cluster; tune on folds when there are several clusters."""
     fitting = train.where(F.col("part") == "train")
     thresholds = trees.candidate_thresholds(fitting, columns)
-    roots = trees.histograms(fitting.withColumn("node", F.lit(0)), columns, thresholds)
+    roots = _with_shared(trees.histograms(fitting.withColumn("node", F.lit(0)), columns, thresholds), clusters)
     single = len(clusters) == 1
     combos = [STUMP] if single else trees.grid()
     # Root splits every fit can choose, then one pass for the rows on each side.
@@ -90,18 +108,18 @@ def fit_trees(train: DataFrame, columns: list[str], clusters: list[int], seed: i
                     wanted.setdefault(c, set()).add(s)
     children: dict[int, dict] = {}
     if wanted:
-        routes = []
+        def items(splits):
+            return F.array(*[F.struct(F.lit(f * 100000 + b * 2).alias("base"), F.lit(f).alias("f"),
+                                      F.lit(b).alias("b")) for f, b in sorted(splits)])
+
+        # Shared normal rows are routed by the root splits of every cluster.
+        expr = F.when(F.col("cluster") == balance.SHARED, items(set().union(*wanted.values())))
         for c, splits in wanted.items():
-            items = [F.struct(F.lit(f * 100000 + b * 2).alias("base"), F.lit(f).alias("f"), F.lit(b).alias("b"))
-                     for f, b in sorted(splits)]
-            routes.append((c, F.array(*items)))
-        expr = None
-        for c, arr in routes:
-            expr = F.when(F.col("cluster") == c, arr) if expr is None else expr.when(F.col("cluster") == c, arr)
+            expr = expr.when(F.col("cluster") == c, items(splits))
         routed = fitting.withColumn("_r", F.explode(expr))
         side = F.when(trees._bin_by_index(columns, thresholds, F.col("_r.f")) <= F.col("_r.b"), 0).otherwise(1)
         routed = routed.withColumn("node", F.col("_r.base") + side + 1).drop("_r")
-        for (c, node), h in trees.histograms(routed, columns, thresholds).items():
+        for (c, node), h in _with_shared(trees.histograms(routed, columns, thresholds), clusters).items():
             code = node - 1
             f, rest = divmod(code, 100000)
             b, sd = divmod(rest, 2)
@@ -136,7 +154,10 @@ def evaluate(train: DataFrame, fitted: dict, columns: list[str]) -> DataFrame:
     for c, tree in fitted.items():
         e = trees.predict_expr(tree, columns)
         pred = F.when(F.col("cluster") == c, e) if pred is None else pred.when(F.col("cluster") == c, e)
-    scored = train.where(F.col("cluster").isin(list(fitted))).withColumn("_p", pred)
+    ids = F.array(*[F.lit(int(c)) for c in fitted])
+    target = F.when(F.col("cluster") == balance.SHARED, ids).otherwise(F.array(F.col("cluster")))
+    scored = (train.withColumn("cluster", F.explode(target)).where(F.col("cluster").isin(list(fitted)))
+                   .withColumn("_p", pred))
 
     def cnt(cond):
         return F.count(F.when(cond, 1))
@@ -196,13 +217,11 @@ def mine(features: DataFrame, columns: list[str], time_col: str, domain: str, se
     flags = scored.select("id", "outlier_status").join(labelled.select("id", "label"), "id", "left")
     raw = matrix.join(flags, "id")
     clusters = list(range(k))
-    train = balance.training_sets(raw, clusters)
+    train = balance.training_sets(raw)
     train = balance.holdout(train, seed)
     train = balance.stratified_folds(train, ["cluster", "label"], trees.FOLDS, seed)
-    weights = balance.balance_weights(train.where(F.col("part") == "train"))
-    train = train.join(weights.select("cluster", "id", "label", "weight"), ["cluster", "id", "label"], "left") \
-                 .withColumn("weight", F.coalesce("weight", F.lit(1.0)))
-    train = train.checkpoint(eager=True)
+    counts = balance.class_counts(train.where(F.col("part") == "train"))
+    train = balance.balance_weights(train, counts).checkpoint(eager=True)
     result.training = train
     fitted, params, cv = fit_trees(train, columns, clusters, seed)
     result.trees, result.params, result.cv = fitted, params, cv

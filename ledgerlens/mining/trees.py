@@ -255,8 +255,9 @@ def refine_midpoints(fitting: DataFrame, fitted: dict, columns: list[str]) -> No
         walk(c, nd.left, reach & (x <= F.lit(nd.threshold)))
         walk(c, nd.right, reach & (x > F.lit(nd.threshold)))
 
+    shared = -1  # cluster id of the normal rows every cluster trains on
     for c, tree in fitted.items():
-        walk(c, tree, F.col("cluster") == F.lit(c))
+        walk(c, tree, (F.col("cluster") == F.lit(c)) | (F.col("cluster") == F.lit(shared)))
     if not nodes:
         return
     aggs = []

@@ -163,7 +163,8 @@ def tree_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     mined = _mined(spark, data_dir)
     if mined.training is None:
         return spark.createDataFrame([], "cluster int, id long, label int, part string, fold int, weight double")
-    return mined.training.select("cluster", "id", "label", "part", "fold", "weight")
+    expanded = balance.expand_shared(mined.training, list(range(mined.clusters)))
+    return expanded.select("cluster", "id", "label", "part", "fold", "weight")
 
 
 def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +173,11 @@ def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
     if mined.training is None:
         return spark.createDataFrame([], "cluster int, id long, label int, copy int")
     train = mined.training.where(F.col("part") == "train")
-    small = train.groupBy("cluster").agg(F.count(F.when(F.col("label") == 1, 1)).alias("m")).where("m <= 3")
-    return balance.oversample(train.join(small.select("cluster"), "cluster")).select("cluster", "id", "label", "copy")
+    small = [c for c, (m, _) in balance.class_counts(train).items() if m <= 3]
+    if not small:
+        return spark.createDataFrame([], "cluster int, id long, label int, copy int")
+    subset = train.where(F.col("cluster").isin([*small, balance.SHARED]))
+    return balance.oversample(subset).select("cluster", "id", "label", "copy")
 
 
 def smote_balance(spark: SparkSession, data_dir: str) -> DataFrame:
