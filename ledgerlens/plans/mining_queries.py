@@ -313,3 +313,27 @@ def export_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         .coalesce(1).write.mode("overwrite").text(os.path.join(out_dir, "transfer_status.json"))
     rules.write.mode("overwrite").parquet(os.path.join(out_dir, "rules.parquet"))
     return spark.read.parquet(os.path.join(out_dir, "rules.parquet"))
+
+
+def rule_backtest(spark: SparkSession, data_dir: str, share: float = DEFAULT_SHARE) -> DataFrame:
+    """How well each published transfer rule agrees with the unsupervised anomaly flags.
+
+    Per rule: the events it fires on, how many of them the isolation forest
+    flags, the share of all flagged events it covers, and precision/recall
+    against those flags.  A rule that fires mostly on unflagged events is a
+    candidate for review.
+    """
+    from ledgerlens.plans.rules import conditions, fire
+    from ledgerlens.plans.common import collect_config
+    matrix, z, scored, cols = _scored(spark, data_dir, "iso", share)
+    flags = scored.select("id", (F.col("outlier_status") == -1).alias("flagged"))
+    conds = conditions(read_table(spark, data_dir, "rule_docs"), _catalog(spark, data_dir))
+    transfer_conds = [r.asDict() for r in collect_config(conds.where(F.col("domain") == "transfer"), "rules")]
+    features = domain_features(spark, data_dir, "transfer")
+    hits = fire(features, "transfer", transfer_conds, ["id"]).join(flags, "id")
+    total_flagged = flags.where("flagged").count()
+    return (hits.groupBy("version", "rule_index")
+                .agg(F.count(F.lit(1)).alias("hits"), F.count(F.when(F.col("flagged"), 1)).alias("flagged_hits"))
+                .withColumn("precision", F.col("flagged_hits") / F.col("hits"))
+                .withColumn("recall", F.try_divide(F.col("flagged_hits"), F.lit(total_flagged)))
+                .orderBy("version", "rule_index"))

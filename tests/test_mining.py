@@ -162,3 +162,13 @@ def test_standardize_round_trip(spark):
     assert abs(z["a"].mean()) < 1e-9 and (z["b"] == 0).all()
     back = unstandardize(standardize(df, stats), stats).toPandas().sort_values("id")
     assert np.allclose(back["a"], df.toPandas().sort_values("id")["a"])
+
+
+def test_rule_backtest_counts_match_rule_hits(spark, sf0001):
+    from ledgerlens.plans.mining_queries import rule_backtest
+    from ledgerlens.plans.rules import apply_rules
+    got = rule_backtest(spark, sf0001).toPandas().set_index(["version", "rule_index"])
+    want = (apply_rules(spark, sf0001).where("domain = 'transfer'").groupBy("version", "rule_index").count()
+            .toPandas().set_index(["version", "rule_index"])["count"])
+    assert got["hits"].to_dict() == want.to_dict()
+    assert ((got["precision"] >= 0) & (got["precision"] <= 1)).all()
