@@ -320,8 +320,9 @@ def rule_backtest(spark: SparkSession, data_dir: str, share: float = DEFAULT_SHA
 
     Per rule: the events it fires on, how many of them the isolation forest
     flags, the share of all flagged events it covers, and precision/recall
-    against those flags.  A rule that fires mostly on unflagged events is a
-    candidate for review.
+    against those flags.  Events outside the model matrix (no event time, or
+    a repeat of the same account and second) count as unflagged.  A rule
+    that fires mostly on unflagged events is a candidate for review.
     """
     from ledgerlens.plans.rules import conditions, fire
     from ledgerlens.plans.common import collect_config
@@ -330,7 +331,8 @@ def rule_backtest(spark: SparkSession, data_dir: str, share: float = DEFAULT_SHA
     conds = conditions(read_table(spark, data_dir, "rule_docs"), _catalog(spark, data_dir))
     transfer_conds = [r.asDict() for r in collect_config(conds.where(F.col("domain") == "transfer"), "rules")]
     features = domain_features(spark, data_dir, "transfer")
-    hits = fire(features, "transfer", transfer_conds, ["id"]).join(flags, "id")
+    hits = (fire(features, "transfer", transfer_conds, ["id"]).join(flags, "id", "left")
+                .withColumn("flagged", F.coalesce("flagged", F.lit(False))))
     total_flagged = flags.where("flagged").count()
     return (hits.groupBy("version", "rule_index")
                 .agg(F.count(F.lit(1)).alias("hits"), F.count(F.when(F.col("flagged"), 1)).alias("flagged_hits"))
