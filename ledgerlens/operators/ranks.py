@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerlens.operators.axes import DAYCOL, NULL_DAY, SEC
+from ledgerlens.collect import collect_config
 
 
 def _month(day: Column) -> Column:
@@ -44,12 +45,19 @@ def conditional_rank(df: DataFrame, key: str, flags: dict[str, Column], period:
                         .rowsBetween(Window.unboundedPreceding, -1)
         offsets = per_day.select(F.col(key).alias("_ok"), F.col(DAYCOL).alias("_od"), *[
             F.coalesce(F.sum(f"_n_{n}").over(earlier), F.lit(0)).alias(f"_o_{n}") for n in flags])
-        # NULL keys form one group of their own, hence the null-safe key match.
-        cond = F.col(key).eqNullSafe(F.col("_ok")) & (F.col(DAYCOL) == F.col("_od"))
-        ranked = ranked.join(offsets, on=cond, how="left").drop("_ok", "_od")
-        ranked = ranked.withColumns({
-            n: F.when(F.col(n) > 0, F.col(n) + F.coalesce(F.col(f"_o_{n}"), F.lit(0))).otherwise(F.col(n))
-            for n in flags})
+        # Offsets join on (key, day), the partitioning the ranks already have.  NULL keys form
+        # one group of their own; their offsets (one per calendar day at most) are applied as
+        # a literal day -> offset map instead of a null-safe join that would reshuffle the rows.
+        null_rows = collect_config(offsets.where(F.col("_ok").isNull()).drop("_ok"), "days without a key")
+        cond = (F.col(key) == F.col("_ok")) & (F.col(DAYCOL) == F.col("_od"))
+        ranked = ranked.join(offsets.where(F.col("_ok").isNotNull()), on=cond, how="left").drop("_ok", "_od")
+        fixes = {}
+        for n in flags:
+            pairs = [x for r in null_rows if r[f"_o_{n}"] for x in (F.lit(r["_od"]), F.lit(r[f"_o_{n}"]))]
+            from_null = F.create_map(*pairs)[F.col(DAYCOL)] if pairs else F.lit(None)
+            off = F.coalesce(F.col(f"_o_{n}"), F.when(F.col(key).isNull(), from_null), F.lit(0))
+            fixes[n] = F.when(F.col(n) > 0, F.col(n) + off).otherwise(F.col(n))
+        ranked = ranked.withColumns(fixes)
         ranked = ranked.drop(*[f"_o_{n}" for n in flags])
     elif period != "day":
         raise ValueError(f"unknown rank period {period!r}")

@@ -4,29 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ledgerlens.collect import MAX_CONFIG_ROWS, collect_config
 from ledgerlens.domains import Domain
 from ledgerlens.operators import with_time_axes
 from ledgerlens.session import output_path
 from ledgerlens.sources.raw import read_conformed, read_table
 from ledgerlens.sources.sinks import write_parquet
 
-# Configuration tables (product lists, rule documents, the feature catalog)
-# are fixed-size; reading one to the Spark driver is refused beyond this.
-MAX_CONFIG_ROWS = 100_000
+__all__ = ["MAX_CONFIG_ROWS", "collect_config", "conformed_with_axes", "listed_products", "written"]
 
 
 def conformed_with_axes(spark: SparkSession, data_dir: str, domain: Domain) -> DataFrame:
     return with_time_axes(read_conformed(spark, data_dir, domain), domain.time_col)
 
 
-def collect_config(df: DataFrame, what: str) -> list:
-    """Rows of a configuration table, refusing one that is not small."""
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} has more than {MAX_CONFIG_ROWS} rows; it is not configuration")
-    return rows
-
-
 def listed_products(spark: SparkSession, data_dir: str) -> list[str]:
     """Names of the phone and wallet products destination counts are limited to."""
     scope = read_table(spark, data_dir, "product_scope").where(F.col("phone_segment"))
