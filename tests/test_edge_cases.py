@@ -174,6 +174,7 @@ def test_readiness_guards():
     assert readiness(100, 0.1) == "ready"
 
 
+# Made-up event-time texts, several deliberately malformed, to exercise the parser.
 @pytest.mark.parametrize("text,want", [
     ("2024-03-05 7:04:09", dt.datetime(2024, 3, 5, 7, 4, 9)),
     ("2024-03-05 12:30:00", dt.datetime(2024, 3, 5, 12, 30)),

@@ -18,7 +18,8 @@ from tests.helpers import assert_frames_match, assert_matches_sql
 
 
 def _chunks(data_dir, n=4):
-    """The transfer table cut into arrival-ordered (id-ordered) files, plus one file of repeats."""
+    """The transfer table cut into arrival-ordered (id-ordered) files, plus one file of repeated
+    rows made up for the test (copies of every seventh row)."""
     table = pq.read_table(os.path.join(data_dir, "transfer.parquet")).to_pandas().sort_values("id")
     size = -(-len(table) // n)
     parts = [table.iloc[i * size:(i + 1) * size] for i in range(n)]
