@@ -185,3 +185,33 @@ def test_readiness_guards():
 def test_event_time_parsing(spark, text, want):
     got = spark.createDataFrame([(text,)], "s string").select(parse_event_time(F.col("s")).alias("t")).first()["t"]
     assert got == want
+
+
+def test_hot_account_windows_match_brute_force(spark):
+    """One account holds a third of the rows, with bursts around midnights; counts, distinct
+    destinations and inflows must equal a brute-force count over the closed windows."""
+    import random
+    rnd = random.Random(11)
+    rows = []
+    for i in range(240):
+        acct = "HOT" if i % 3 == 0 else rnd.choice(["B", "C", "D", "E"])
+        day = rnd.randint(0, 5)
+        sec = rnd.choice([rnd.randint(0, 86399), 86400 - rnd.randint(0, 120), rnd.randint(0, 120)])
+        rows.append({"account_id": acct, "dest_account_id": rnd.choice(["HOT", "B", "X", None]),
+                     "transaction_amount": float(rnd.randint(1, 5) * 100),
+                     "transaction_date": T0 + dt.timedelta(days=day, seconds=sec)})
+    df = transfers(spark, rows)
+    counts = {r["id"]: r for r in tp.with_counts(df).collect()}
+    dests = {r["id"]: r for r in tp.with_destinations(df).collect()}
+    flows = {r["id"]: r for r in tp.with_flow(df).collect()}
+    for i, a in enumerate(rows, start=1):
+        t = a["transaction_date"]
+        def window(w):
+            return [b for b in rows if b["account_id"] == a["account_id"]
+                    and t - dt.timedelta(seconds=w) <= b["transaction_date"] <= t]
+        assert counts[i]["trx30s"] == len(window(30))
+        assert counts[i]["trx1h"] == len(window(3600))
+        assert dests[i]["dest1m"] == len({b["dest_account_id"] for b in window(60) if b["dest_account_id"]})
+        inflow = [b["transaction_amount"] for b in rows if b["dest_account_id"] == a["account_id"]
+                  and t - dt.timedelta(minutes=5) <= b["transaction_date"] <= t]
+        assert flows[i]["amtin5m"] == pytest.approx(sum(inflow))
