@@ -74,3 +74,14 @@ def test_features_do_not_depend_on_partitioning(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_frames_match(a, b, ["id"])
+
+
+def test_trailing_windows_shuffle_by_key_and_day(spark, sf0001):
+    """No shuffle of event rows by the account alone: a hot account is split by day."""
+    import re
+    for query in (tp.transfer_counts, tp.transfer_flow, tp.fan_out, tp.small_amounts):
+        plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+        keyed = [k for k in keys if "account_id" in k]
+        assert keyed, plan
+        assert all("_b#" in k or "_day#" in k for k in keyed), keyed
