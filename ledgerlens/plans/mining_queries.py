@@ -326,7 +326,8 @@ def rule_backtest(spark: SparkSession, data_dir: str, share: float = DEFAULT_SHA
     """
     from ledgerlens.plans.rules import conditions, fire
     from ledgerlens.plans.common import collect_config
-    matrix, z, scored, cols = _scored(spark, data_dir, "iso", share)
+    mined = _mined(spark, data_dir, "transfer", "iso", share)
+    scored = mined.scored if mined.scored is not None else _scored(spark, data_dir, "iso", share)[2]
     flags = scored.select("id", (F.col("outlier_status") == -1).alias("flagged"))
     conds = conditions(read_table(spark, data_dir, "rule_docs"), _catalog(spark, data_dir))
     transfer_conds = [r.asDict() for r in collect_config(conds.where(F.col("domain") == "transfer"), "rules")]
