@@ -98,6 +98,10 @@ def detect_outliers(spark: SparkSession, data_dir: str, model: str = "iso", shar
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-forest importance of each modelled feature for the anomaly flag."""
+    mined = _mined(spark, data_dir)
+    if mined.scored is not None:
+        # Tree importances do not depend on feature scale, so the z-scores serve.
+        return cluster.feature_importance(mined.scored, mined.columns, seed=DEFAULT_SEED)
     matrix, _, scored, cols = _scored(spark, data_dir)
     flags = matrix.join(scored.select("id", "outlier_status"), "id")
     return cluster.feature_importance(flags, cols, seed=DEFAULT_SEED)
@@ -139,8 +143,12 @@ def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean silhouette of the anomaly clustering (NULL with one cluster)."""
-    labelled, _, cols, k = _clustered(spark, data_dir)
-    value = cluster.silhouette(labelled, cols) if k > 1 else None
+    mined = _mined(spark, data_dir)
+    if mined.status == "ready":
+        k, value = mined.clusters, mined.silhouette
+    else:
+        labelled, _, cols, k = _clustered(spark, data_dir)
+        value = cluster.silhouette(labelled, cols) if k > 1 else None
     return spark.createDataFrame([(k, value, "squared_euclidean")], "clusters int, silhouette double, distance string")
 
 
