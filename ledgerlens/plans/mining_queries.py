@@ -119,9 +119,13 @@ def _anomalies(spark, data_dir):
 
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inertia curve of k-means on the anomalies and the chosen number of clusters."""
-    anomalies, _, cols = _anomalies(spark, data_dir)
-    m = anomalies.count()
-    k, curve = cluster.choose_k(anomalies.select("id", *cols), cols, DEFAULT_SEED, m)
+    mined = _mined(spark, data_dir)
+    if mined.status == "ready":
+        m, k, curve = mined.n_anomalies, mined.clusters, mined.curve
+    else:
+        anomalies, _, cols = _anomalies(spark, data_dir)
+        m = anomalies.count()
+        k, curve = cluster.choose_k(anomalies.select("id", *cols), cols, DEFAULT_SEED, m)
     rows = [(int(kk), float(v), kk == k) for kk, v in curve] or [(k, None, True)]
     if not any(r[2] for r in rows):
         rows.append((k, None, True))
