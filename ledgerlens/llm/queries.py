@@ -10,6 +10,7 @@ from ledgerlens.llm.language_id import identify_languages, train_languages
 from ledgerlens.llm.lm_scoring import score_documents
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.quality_rules import apply_quality_rules
+from ledgerlens.llm.substring_dedup import digest, remove_repeats
 from ledgerlens.llm.token_counts import count_tokens
 from ledgerlens.sources.raw import read_table
 
@@ -50,3 +51,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from every document."""
     mixed = mix_sources(read_table(spark, sf_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words that every document loses to passages of 50 words found in earlier documents."""
+    return digest(remove_repeats(read_table(spark, sf_dir, "documents")))
