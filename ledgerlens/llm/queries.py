@@ -6,9 +6,12 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from ledgerlens.llm.decontamination import find_leaks
 from ledgerlens.llm.language_id import identify_languages, train_languages
+from ledgerlens.llm.line_dedup import drop_recurring_lines
 from ledgerlens.llm.lm_scoring import score_documents
 from ledgerlens.llm.mixing import mix_sources
+from ledgerlens.llm.ngram_join import join_similar
 from ledgerlens.llm.quality_rules import apply_quality_rules
 from ledgerlens.llm.substring_dedup import digest, remove_repeats
 from ledgerlens.llm.token_counts import count_tokens
@@ -56,3 +59,18 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that every document loses to passages of 50 words found in earlier documents."""
     return digest(remove_repeats(read_table(spark, sf_dir, "documents")))
+
+
+def ngram_jaccard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their 4-word shingles."""
+    return join_similar(read_table(spark, sf_dir, "documents"), n=4, percent=85)
+
+
+def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents without the lines that recur across them."""
+    return drop_recurring_lines(read_table(spark, sf_dir, "documents"))
+
+
+def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, edited or not."""
+    return find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

@@ -52,7 +52,7 @@ def count_terms(docs: DataFrame, split: Split) -> DataFrame:
 def frequent_floor(terms: DataFrame, max_terms: int) -> int:
     """The smallest power of two such that at most ``max_terms`` terms occur that often."""
     bands = terms.groupBy(F.floor(F.log2("n")).cast("int").alias("band")).count().collect()
-    floor, total = 2 ** 63, 0
+    floor, total = 2 ** 62, 0
     for band, size in sorted(bands, reverse=True):
         total += size
         if total > max_terms:
