@@ -15,15 +15,23 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerlens.llm.store import broadcast_if_small, stored
 
-_SPACE = r"[\x20\x09-\x0D]+"
-# A word with a digit, told from its start so that long words are read once.
-_FIELD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
-_ANY = "<*>"
 MAX_BROADCAST_LEAVES = 1 << 20
 
 
+def _words(line: Column) -> Column:
+    """Words between spaces and ASCII controls; splitting at one character needs no pattern."""
+    for blank in "\t\x0b\x0c\r":
+        line = F.replace(line, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(line, " "), "")
+
+
+def _fixed(words: Column) -> Column:
+    """A hash of each word, or 0 for a field."""
+    return F.transform(words, lambda w: F.when(w.rlike("[0-9]"), 0).otherwise(F.hash(w)))
+
+
 def parse_lines(docs: DataFrame, depth: int, min_words: int) -> DataFrame:
-    """Lines of at least ``min_words`` words: place, masked words, leaf of the tree, and a hash of both neighbours."""
+    """Lines of at least ``min_words`` words: place, words, leaf of the tree, and a hash of both neighbours."""
     hashes = F.transform("lines", lambda line: F.xxhash64(line))
     near = lambda i: F.xxhash64(F.get("hashes", i - 1), F.get("hashes", i + 1))
     rows = (docs.where("doc_id is not null and text is not null")
@@ -31,9 +39,8 @@ def parse_lines(docs: DataFrame, depth: int, min_words: int) -> DataFrame:
                 .select("doc_id", F.explode(F.transform("lines", lambda line, i: F.struct(
                     i.alias("place"), line.alias("line"), near(i).alias("near")))).alias("at"))
                 .select("doc_id", "at.*"))
-    words = F.split(F.trim(F.regexp_replace(F.regexp_replace("line", _FIELD, _ANY), _SPACE, " ")), " ")
-    rows = rows.select("doc_id", "place", "near", words.alias("words")).where(F.size("words") >= min_words)
-    return rows.withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, depth)))
+    rows = rows.select("doc_id", "place", "near", _words(F.col("line")).alias("words")).where(F.size("words") >= min_words)
+    return rows.withColumn("leaf", F.xxhash64(F.size("words"), _fixed(F.slice("words", 1, depth))))
 
 
 def find_boilerplate(docs: DataFrame, min_docs: int, depth: int, constant: float, min_words: int) -> DataFrame:
@@ -42,10 +49,8 @@ def find_boilerplate(docs: DataFrame, min_docs: int, depth: int, constant: float
     leaves = (lines.select("leaf", "doc_id").distinct().groupBy("leaf").count()
                    .where(F.col("count") >= min_docs).select("leaf"))
     leaves = broadcast_if_small(stored(leaves, "line-leaves"), MAX_BROADCAST_LEAVES)
-    words = F.transform("words", lambda w: F.when(w == _ANY, 0).otherwise(F.hash(w)))
-    found = lines.join(leaves, "leaf").select("doc_id", "place", "near", "leaf", F.xxhash64("words").alias("line"),
-                                              words.alias("words"))
-    found = stored(found, "leaf-lines")
+    found = lines.join(leaves, "leaf").withColumn("words", _fixed(F.col("words")))
+    found = stored(found.withColumn("line", F.xxhash64("words")), "leaf-lines")
 
     # Equal lines are weighed together before their words are compared.
     distinct = found.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.any_value("words").alias("words"))

@@ -8,7 +8,7 @@ of these prefixes holds the candidates.  Pairs are not listed from it at once:
 - Links by answer: every set is compared with a leader, the smallest set that
   it shares an index list with.  Sets linked to one leader are in one group,
   so nothing within it needs comparing, and lists inside one group are dropped.
-  This is repeated with new leaders until no further links appear.
+  This is repeated with new leaders.
 - What is left lies between groups.  A member's similarity to its leader
   bounds its similarity to every set that the leader was compared with, so a
   group is skipped as a whole where the leaders are too far apart.  Lists are
@@ -33,6 +33,7 @@ from ledgerlens.session import ship_package
 # Common n-grams that the order knows by name; all others follow their hash.
 MAX_COMMON = 1 << 20
 MAX_BROADCAST_SETS = 1 << 21
+LEADER_ROUNDS = 3
 
 
 def ngram_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,8 +115,11 @@ def common_ngrams(docs: DataFrame, n: int, lower: bool) -> tuple[np.ndarray, np.
 
 def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The number of shared n-grams of each pair (``a``, ``b``), next to both sizes."""
+    pairs = stored(pairs, "pairs")
     left = sets.select(F.col("set").alias("a"), F.col("grams").alias("grams_a"))
     right = sets.select(F.col("set").alias("b"), F.col("grams").alias("grams_b"))
+    # Only sets that a pair names have to move.
+    right = right.join(broadcast_if_small(stored(pairs.select("b").distinct(), "named"), MAX_BROADCAST_SETS), "b", "left_semi")
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,7 +131,7 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(shared), pa.array(np.diff(xs)),
                                    pa.array(np.diff(ys))], ["a", "b", "shared", "size_a", "size_b"])
 
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "grams_a", "grams_b").mapInArrow(
+    return left.join(broadcast_if_small(pairs, MAX_BROADCAST_SETS), "a").join(right, "b").select("a", "b", "grams_a", "grams_b").mapInArrow(
         overlap, "a long, b long, shared long, size_a long, size_b long")
 
 
@@ -150,9 +154,8 @@ def _relabel(index: DataFrame, links: DataFrame | None) -> DataFrame:
 def link_sets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that join all sets which chains of similar pairs connect."""
     tried, links, open_index = None, None, _relabel(index, None)
-    while True:
-        # Each set's next leader: the smallest set outside its group on one of
-        # its lists that is not itself led in this round.
+    for _ in range(LEADER_ROUNDS):
+        # Each set's next leader: the smallest set outside its group on one of its lists.
         lowest = open_index.groupBy("gram").agg(F.min_by("set", F.struct("unit", "set")).alias("lead"),
                                                 F.min("unit").alias("lead_unit"))
         pairs = (open_index.join(lowest, "gram").where("unit <> lead_unit")

@@ -69,13 +69,15 @@ class _Index(dict):
 
 
 def sum_weights(docs: DataFrame, split: Split, weights: DataFrame, names: list[str],
-                max_frequent: int) -> DataFrame:
+                max_frequent: int, in_order: Callable | None = None) -> DataFrame:
     """Sum the weights ``names`` over all terms of each document.
 
     ``docs`` has doc_id and text; ``weights`` is a stored table with ``term``,
     ``n`` and the named columns, and holds every term of ``docs``.  Rows that
     share a doc_id are parts of one document.  Also returns the number of
-    ``terms`` and of UTF-8 ``bytes``.
+    ``terms`` and of UTF-8 ``bytes``.  ``in_order`` may add a sum that depends
+    on the order of the terms, as ``ordered``: it gets the frequent terms once
+    per task, and returns a function of a text's term numbers.
     """
     spark = docs.sparkSession
     floor = frequent_floor(weights, max_frequent)
@@ -89,12 +91,14 @@ def sum_weights(docs: DataFrame, split: Split, weights: DataFrame, names: list[s
         top_terms, weight = shared.value
         index = _Index(zip(top_terms, range(len(top_terms))))
         rest = len(top_terms)
+        rate = in_order(top_terms) if in_order else lambda at: 0.0
         for batch in batches:
-            sums, sizes, rare, owner, times = [], [], [], [], []
+            sums, ordered, sizes, rare, owner, times = [], [], [], [], [], []
             for row, text in enumerate(batch.column("text")):
                 terms = split(text.as_py()) if text.is_valid else []
                 at = np.fromiter(map(index.__getitem__, terms), np.int64, len(terms))
                 sums.append(weight[at].sum(axis=0))
+                ordered.append(rate(at))
                 sizes.append(len(terms))
                 for term, n in Counter(terms[j] for j in np.flatnonzero(at == rest)).items():
                     rare.append(term)
@@ -109,14 +113,15 @@ def sum_weights(docs: DataFrame, split: Split, weights: DataFrame, names: list[s
             yield pa.record_batch(
                 [pa.concat_arrays([ids, ids.take(pa.array(owner, pa.int64()))]), pa.array(keys + rare, pa.binary()),
                  pa.array([0] * len(keys) + times, pa.int64()), pa.array(sizes + [0] * none, pa.int64()),
-                 pa.array(lengths + [0] * none, pa.int64()),
+                 pa.array(lengths + [0] * none, pa.int64()), pa.array(ordered + [0.0] * none, pa.float64()),
                  *(pa.array(np.append(sums[:, i], np.zeros(none))) for i in range(len(names)))],
-                ["doc_id", "key", "times", "terms", "bytes", *names])
+                ["doc_id", "key", "times", "terms", "bytes", "ordered", *names])
 
     rows = docs.select("doc_id", "text").mapInArrow(
-        add_up, f"doc_id {id_type}, key binary, times long, terms long, bytes long, {fields}")
+        add_up, f"doc_id {id_type}, key binary, times long, terms long, bytes long, ordered double, {fields}")
     others = weights.where(F.col("n") < floor).select("term", *(F.col(c).alias(f"w_{c}") for c in names))
     joined = rows.join(others, (F.col("key") == F.col("term")) & (F.col("times") > 0), "left")
     return joined.groupBy("doc_id").agg(
         F.sum("terms").alias("terms"), F.sum("bytes").alias("bytes"),
+        F.sum("ordered").alias("ordered"),
         *(F.sum(F.col(c) + F.coalesce(F.col("times") * F.col(f"w_{c}"), F.lit(0.0))).alias(c) for c in names))
