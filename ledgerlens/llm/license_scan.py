@@ -14,15 +14,15 @@ from ledgerlens.llm.store import stored
 
 # Notices by which common licences are declared, under their SPDX identifiers.
 TEMPLATES = {
-    "MIT": "Released under the MIT License. Permission is hereby granted, free of charge, to any person.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0. You may not use this file except in compliance.",
+    "MIT": "Released under the MIT License.",
+    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
     "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3.",
     "AGPL-3.0": "This program is licensed under the GNU Affero General Public License, version 3.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms are permitted under the BSD 3-Clause License.",
+    "BSD-3-Clause": "Licensed under the BSD 3-Clause License.",
     "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0.",
-    "CC-BY-4.0": "Licensed under the Creative Commons Attribution 4.0 license, CC BY 4.0.",
-    "CC-BY-NC-4.0": "Licensed under the Creative Commons Attribution NonCommercial 4.0 license, CC BY-NC 4.0.",
+    "CC-BY-4.0": "Licensed under CC BY 4.0.",
+    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
 }
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)([.-][^/]*)?$"
 _NOTICE = r"(?i)licen[sc]|copyright|redistribut|permission"

@@ -22,7 +22,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerlens.llm.components import connected_components
@@ -121,18 +120,9 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     # Only sets that a pair names have to move.
     right = right.join(broadcast_if_small(stored(pairs.select("b").distinct(), "named"), MAX_BROADCAST_SETS), "b", "left_semi")
 
-    def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = [(c.flatten().to_numpy(), np.append(0, np.cumsum(pc.list_value_length(c).to_numpy())))
-                     for c in (batch.column("grams_a"), batch.column("grams_b"))]
-            (x, xs), (y, ys) = grams
-            shared = np.array([len(np.intersect1d(x[xs[i]:xs[i + 1]], y[ys[i]:ys[i + 1]], assume_unique=True))
-                               for i in range(batch.num_rows)], np.int64)
-            yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(shared), pa.array(np.diff(xs)),
-                                   pa.array(np.diff(ys))], ["a", "b", "shared", "size_a", "size_b"])
-
-    return left.join(broadcast_if_small(pairs, MAX_BROADCAST_SETS), "a").join(right, "b").select("a", "b", "grams_a", "grams_b").mapInArrow(
-        overlap, "a long, b long, shared long, size_a long, size_b long")
+    both = left.join(broadcast_if_small(pairs, MAX_BROADCAST_SETS), "a").join(right, "b")
+    return both.select("a", "b", F.size(F.array_intersect("grams_a", "grams_b")).cast("long").alias("shared"),
+                       F.size("grams_a").cast("long").alias("size_a"), F.size("grams_b").cast("long").alias("size_b"))
 
 
 def similar(percent: int):

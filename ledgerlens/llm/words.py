@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text handled at once in a task; a longer document is handled alone.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 # Odd multiplier of the polynomial hash over word hashes.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
