@@ -9,8 +9,7 @@ HOUR = 3600
 DAY = 86400
 
 # Event times arrive as 'yyyy-MM-dd H:mm:ss' text with a one- or two-digit hour.
-EVENT_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
-
+EVENT_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def parse_event_time(text: Column) -> Column:

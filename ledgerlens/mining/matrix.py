@@ -64,14 +64,19 @@ def transfer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_stats(matrix: DataFrame, columns: list[str]) -> dict[str, tuple[float, float]]:
-    """{column: (mean, scale)} with the population deviation, scale 1 when it is 0."""
+    """{column: (mean, scale)} with the population deviation, scale 1 when it is 0.
+
+    A constant column is told by its extremes, as its computed deviation may be a rounding error.
+    """
     aggs = []
     for c in columns:
-        aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
+        aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"), F.min(c).alias(f"l_{c}"), F.max(c).alias(f"h_{c}")]
     row = matrix.agg(*aggs).first()
     stats = {}
     for c in columns:
         mean, sd = row[f"m_{c}"], row[f"s_{c}"]
+        if mean is not None and row[f"l_{c}"] == row[f"h_{c}"]:
+            mean, sd = row[f"l_{c}"], 0.0
         stats[c] = (mean if mean is not None else 0.0, sd if sd else 1.0)
     return stats
 

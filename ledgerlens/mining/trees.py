@@ -20,6 +20,8 @@ from itertools import product
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ledgerlens.mining.matrix import RATIO_SHIFT
+
 GRID_DEPTH = (1, 2)
 GRID_MIN_LEAF = (100, 500, 1000)
 GRID_MIN_SPLIT = (100, 500, 1000)
@@ -213,8 +215,8 @@ def f1_anomaly(conf: np.ndarray) -> float:
 
 
 def grid() -> list[tuple[int, int, int]]:
-    """(depth, min_leaf, min_split) in search order."""
-    return list(product(GRID_DEPTH, GRID_MIN_LEAF, GRID_MIN_SPLIT))
+    """(depth, min_leaf, min_split) in search order: by depth, then split, then leaf."""
+    return [(depth, leaf, split) for depth, split, leaf in product(GRID_DEPTH, GRID_MIN_SPLIT, GRID_MIN_LEAF)]
 
 
 def predict_expr(node: Node, columns: list[str]) -> Column:
@@ -226,7 +228,11 @@ def predict_expr(node: Node, columns: list[str]) -> Column:
 
 
 def rule_paths(node: Node, columns: list[str], digits: int = 3) -> list[tuple[list, int]]:
-    """Root-to-leaf paths ending in an anomaly leaf (ties count as anomaly), with leaf size."""
+    """Root-to-leaf paths ending in an anomaly leaf (ties count as anomaly), with leaf size.
+
+    Thresholds are in the feature table's units: the shift that the model
+    matrix adds to in/out ratios is taken off again.
+    """
     out = []
 
     def walk(nd: Node, conds: list):
@@ -234,7 +240,8 @@ def rule_paths(node: Node, columns: list[str], digits: int = 3) -> list[tuple[li
             if nd.prediction == 1 and conds:
                 out.append((conds, nd.n))
             return
-        thr = round(nd.threshold, digits)
+        shift = RATIO_SHIFT if columns[nd.feature].startswith("inout") else 0.0
+        thr = round(nd.threshold - shift, digits)
         walk(nd.left, conds + [(columns[nd.feature], "<=", thr)])
         walk(nd.right, conds + [(columns[nd.feature], ">", thr)])
 
