@@ -18,11 +18,11 @@ of these prefixes holds the candidates.  Pairs are not listed from it at once:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.store import broadcast_if_small, stored
@@ -112,21 +112,53 @@ def common_ngrams(docs: DataFrame, n: int, lower: bool) -> tuple[np.ndarray, np.
     return keys[order], top["n"].to_numpy()[order]
 
 
-def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The number of shared n-grams of each pair (``a``, ``b``), next to both sizes."""
-    pairs = stored(pairs, "pairs")
-    left = sets.select(F.col("set").alias("a"), F.col("grams").alias("grams_a"))
-    right = sets.select(F.col("set").alias("b"), F.col("grams").alias("grams_b"))
+def _count_shared(pairs: DataFrame, sets: DataFrame, grams: Callable[[str], Column]) -> DataFrame:
+    """Pairs (``a``, ``b``: stored) with the number of n-grams their sets share, and both sizes.
+
+    ``grams`` gives the n-grams of side a or b.
+    """
+    sets = sets.select("set", "high", "low", F.size("high").cast("long").alias("size"))
+    left, right = (sets.select(*(F.col(c).alias(f"{c}_{s}") for c in sets.columns)) for s in ("a", "b"))
     # Only sets that a pair names have to move.
-    right = right.join(broadcast_if_small(stored(pairs.select("b").distinct(), "named"), MAX_BROADCAST_SETS), "b", "left_semi")
+    named = broadcast_if_small(stored(pairs.select("b").distinct(), "named"), MAX_BROADCAST_SETS)
+    right = right.join(named, right["set_b"] == named["b"], "left_semi")
+    both = (left.join(broadcast_if_small(pairs, MAX_BROADCAST_SETS), F.col("set_a") == F.col("a"))
+                .join(right, F.col("b") == F.col("set_b")))
+    return both.select("a", "b", F.size(F.array_intersect(grams("a"), grams("b"))).cast("long").alias("shared"),
+                       "size_a", "size_b")
+
+
+def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs with ``shared``, counted on half of each hash, and the ``doubt``: how far off that count can be.
+
+    Half hashes of different n-grams meet about size_a * size_b / 2^32 times.
+    Sixteen times that and four more is passed about as rarely as two whole
+    hashes meet.
+    """
+    doubt = 4 + F.floor(F.col("size_a").cast("double") * F.col("size_b") / 2.0 ** 28).cast("long")
+    return _count_shared(stored(pairs, "pairs"), sets, lambda side: F.col(f"high_{side}")).withColumn("doubt", doubt)
+
+
+def similar(percent: int, shared: Column | None = None) -> Column:
+    shared = F.col("shared") if shared is None else shared
+    return shared * 100 >= (F.col("size_a") + F.col("size_b") - shared) * percent
+
+
+def settle(compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Count again on whole hashes where the doubt decides whether a stored pair is similar."""
+    low, high = F.col("shared") - F.col("doubt"), F.col("shared") + F.col("doubt")
+    unsure = similar(percent, high) & ~similar(percent, low)
+
+    def whole(side: str) -> Column:
+        return F.zip_with(f"high_{side}", f"low_{side}", lambda high, low: F.shiftleft(high.cast("long"), 32).bitwiseOR(
+            low.cast("long").bitwiseAND(F.lit((1 << 32) - 1))))
 
-    both = left.join(broadcast_if_small(pairs, MAX_BROADCAST_SETS), "a").join(right, "b")
-    return both.select("a", "b", F.size(F.array_intersect("grams_a", "grams_b")).cast("long").alias("shared"),
-                       F.size("grams_a").cast("long").alias("size_a"), F.size("grams_b").cast("long").alias("size_b"))
+    exact = _count_shared(stored(compared.where(unsure).select("a", "b"), "unsure"), sets, whole)
+    return compared.where(~unsure).unionByName(exact.withColumn("doubt", F.lit(0).cast("long")))
 
 
-def similar(percent: int):
-    return F.col("shared") * 100 >= (F.col("size_a") + F.col("size_b") - F.col("shared")) * percent
+def _distance(shared: Column) -> Column:
+    return 1.0 - shared / (F.col("size_a") + F.col("size_b") - shared)
 
 
 def _relabel(index: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -152,7 +184,7 @@ def link_sets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                            .groupBy("set").agg(F.min("lead").alias("b")).select(F.col("set").alias("a"), "b"))
         if tried is not None:
             pairs = pairs.join(tried.select("a", "b"), ["a", "b"], "left_anti")
-        compared = stored(verify(pairs, sets), "leaders")
+        compared = stored(settle(stored(compare(pairs, sets), "compared"), sets, percent), "leaders")
         tried = compared if tried is None else tried.unionByName(compared)
         new = compared.where(similar(percent)).select("a", "b")
         if new.isEmpty():
@@ -166,7 +198,9 @@ def link_sets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _between_groups(index: DataFrame, tried: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between sets of different groups that no leader has found."""
     near = 1.0 - percent / 100.0
-    distance = 1.0 - F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
+    # Distances err to the side that keeps a pair: far from the own leader, near to other leaders.
+    distance = _distance(F.greatest(F.col("shared") - F.col("doubt"), F.lit(0)))
+    at_least = _distance(F.least(F.col("shared") + F.col("doubt"), F.col("size_a"), F.col("size_b")))
     led = (tried.where(similar(percent)).groupBy("a")
                 .agg(F.min_by("b", F.struct(distance, "b")).alias("lead"), F.min(distance).alias("off")))
     member = index.join(led, index["set"] == led["a"], "left").select(
@@ -180,9 +214,9 @@ def _between_groups(index: DataFrame, tried: DataFrame, sets: DataFrame, percent
     leads = (x.join(y, ["gram", "block"]).where("unit_x <> unit_y")
               .select(F.greatest("lead_x", "lead_y").alias("a"), F.least("lead_x", "lead_y").alias("b"))
               .where("a <> b").distinct())
-    compared = verify(leads, sets)
+    compared = compare(leads, sets)
     reach = member.groupBy("lead").agg(F.max("off").alias("reach"))
-    apart = (compared.withColumn("apart", distance)
+    apart = (compared.withColumn("apart", at_least)
                      .join(reach.select(F.col("lead").alias("a"), F.col("reach").alias("reach_a")), "a")
                      .join(reach.select(F.col("lead").alias("b"), F.col("reach").alias("reach_b")), "b")
                      .where(F.col("apart") <= near + F.col("reach_a") + F.col("reach_b") + 1e-9))
@@ -195,7 +229,7 @@ def _between_groups(index: DataFrame, tried: DataFrame, sets: DataFrame, percent
                          & (F.col("apart") <= near + F.col("off_a") + F.col("off_b") + 1e-9)
                          & (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent))
                   .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
-    return verify(pairs, sets).where(similar(percent)).select("a", "b")
+    return settle(stored(compare(pairs, sets), "compared"), sets, percent).where(similar(percent)).select("a", "b")
 
 
 def join_similar(docs: DataFrame, n: int = 5, percent: int = 80, lower: bool = True) -> DataFrame:
@@ -240,12 +274,18 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80, lower: bool = T
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             grams, starts = ngram_sets(hash_words(part.column("text"), lower), n)
-            yield pa.record_batch([_longs(set_keys(grams, starts)),
-                                   pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), _longs(grams))],
-                                  ["set", "grams"])
+            starts_at, signed_grams = pa.array(starts.astype(np.int32)), grams.view(np.int64)
+            high = pa.ListArray.from_arrays(starts_at, pa.array((signed_grams >> 32).astype(np.int32)))
+            low = pa.ListArray.from_arrays(starts_at, pa.array(signed_grams.astype(np.int32)))
+            yield pa.record_batch([_longs(set_keys(grams, starts)), high, low], ["set", "high", "low"])
 
     chosen = docs.join(broadcast_if_small(asked, MAX_BROADCAST_SETS), "doc_id", "left_semi")
-    sets = stored(chosen.mapInArrow(hold, "set long, grams array<long>").dropDuplicates(["set"]), "sets")
+    held = stored(chosen.mapInArrow(hold, "set long, high array<int>, low array<int>"), "sets")
+    # Only repeated rows hold a set twice, so only theirs have to meet.
+    twice = stored(held.groupBy("set").count().where("count > 1").select("set"), "repeated-sets")
+    twice = broadcast_if_small(twice, MAX_BROADCAST_SETS)
+    sets = held.join(twice, "set", "left_anti").unionByName(
+        held.join(twice, "set", "left_semi").dropDuplicates(["set"]))
     groups = connected_components(link_sets(index, sets, percent))
 
     keyed = signed.join(groups, signed["set"] == groups["node"], "left").select(

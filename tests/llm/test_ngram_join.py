@@ -1,6 +1,6 @@
 import random
 
-from ledgerlens.llm.ngram_join import join_similar
+from ledgerlens.llm.ngram_join import compare, join_similar, settle
 from tests.llm.samples import frame, passages, prose
 
 
@@ -49,3 +49,15 @@ def test_case_repeated_rows_and_empty_tables(spark):
     rows = sorted(tuple(r) for r in join_similar(docs).collect())
     assert rows == [(3, 2, 3), (4, 2, 3), (6, 0, 6), (6, 0, 6), (7, 1, 7), (8, 1, 7)]
     assert join_similar(docs.limit(0)).count() == 0
+
+
+def test_pairs_in_doubt_are_counted_on_whole_hashes(spark):
+    low = -(1 << 31)
+    # Hashes whose halves are extreme, and two that share only their upper half.
+    sets = spark.createDataFrame([(1, [low, -1, 7, 0], [low, -1, 5, 0]), (2, [low, -1, 7, 0], [low, -1, 6, 0])],
+                                 "set long, high array<int>, low array<int>")
+    pairs = spark.createDataFrame([(2, 1)], "a long, b long")
+    rough = compare(pairs, sets)
+    assert rough.first()["shared"] == 4
+    exact = settle(rough, sets, 85).first()
+    assert (exact["shared"], exact["doubt"]) == (3, 0)
