@@ -7,7 +7,8 @@ D is split into three exact parts:
 * the rows of day D up to t (a running sum inside the (key, day) partition),
 * the whole days D-W+1 .. D-1 (a range window over a small (key, day) table),
 * the rows of day D-W at or after t - W days (day D-W copied into bucket D
-  with its time shifted by W days; a reverse running sum picks them up).
+  with its time shifted by W days; that day's total less the running sum of
+  the rows strictly before t gives them).
 
 Every partition holds at most the rows of one key on two days.
 """
@@ -43,14 +44,17 @@ def trailing_days(df: DataFrame, key: str, value: str, days: list[int],
 
     part = Window.partitionBy(F.col(key), F.col("_b")).orderBy(F.col("_t"))
     upto = part.rangeBetween(Window.unboundedPreceding, 0)
-    onward = part.rangeBetween(0, Window.unboundedFollowing)
+    before = part.rangeBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(F.col(key), F.col("_b"))
     own = (F.col("_kind") == 0) & valid
     cols = {"_run_s": F.sum(F.when(own, F.col("_v"))).over(upto),
             "_run_n": F.count(F.when(own, F.col("_v"))).over(upto)}
     for w in days:
-        edge = F.col("_kind") == w
-        cols[f"_edge_s{w}"] = F.sum(F.when(edge, F.col("_v"))).over(onward)
-        cols[f"_edge_n{w}"] = F.count(F.when(edge, F.col("_v"))).over(onward)
+        # What is still to come at a row's time: the whole day less what has passed.
+        edge = F.when(F.col("_kind") == w, F.col("_v"))
+        left = F.count(edge).over(whole) - F.count(edge).over(before)
+        cols[f"_edge_n{w}"] = left
+        cols[f"_edge_s{w}"] = F.when(left > 0, F.sum(edge).over(whole) - F.coalesce(F.sum(edge).over(before), F.lit(0)))
     windowed = (rows.withColumns(cols).where(F.col("_kind") == 0)
                     .drop("_kind", "_t", "_v").withColumnRenamed("_b", DAYCOL))
 
