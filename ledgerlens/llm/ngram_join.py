@@ -5,6 +5,9 @@ prefix of each set in one shared order, have an n-gram in common.  An index
 of these prefixes holds the candidates.  Pairs are not listed from it at once:
 
 - Equal sets are one set, and an index list that holds one set is dropped.
+- A share of all n-grams, chosen by hash, is indexed for every set.  A set with
+  more n-grams there that no other set has than a similar set may lack has no
+  partner, so documents that only share a passage leave the index.
 - Links by answer: every set is compared with a leader, the smallest set that
   it shares an index list with.  Sets linked to one leader are in one group,
   so nothing within it needs comparing, and lists inside one group are dropped.
@@ -25,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.store import broadcast_if_small, stored
+from ledgerlens.llm.store import broadcast_if_small, stored, stored_for
 from ledgerlens.llm.words import Words, hash_words, ngram_hashes, text_slices
 from ledgerlens.session import ship_package
 
@@ -33,6 +36,8 @@ from ledgerlens.session import ship_package
 MAX_COMMON = 1 << 20
 MAX_BROADCAST_SETS = 1 << 21
 LEADER_ROUNDS = 3
+# The n-grams indexed for every set, as a multiple of those that a similar set may lack.
+CHECKED_SHARE = 5 / 3
 
 
 def ngram_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,8 +74,15 @@ def set_keys(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
         return (key ^ (key >> np.uint64(32))) + np.diff(starts).astype(np.uint64)
 
 
-def prefixes(grams: np.ndarray, starts: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """Positions of each set's prefix: its first n-grams when common ones come last, the most common at the end."""
+def index_entries(grams: np.ndarray, starts: np.ndarray, common: tuple[np.ndarray, np.ndarray],
+                  percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What the index holds of each set: positions of n-grams, two marks for each of them, and a number for each set.
+
+    ``leading`` marks the set's prefix: its first n-grams when common ones come
+    last, the most common at the end.  ``checked`` marks the n-grams that are
+    indexed for every set.  Of these, a set with a partner shares more than
+    ``spare`` with other sets.
+    """
     size = np.diff(starts)
     owner = np.repeat(np.arange(len(size)), size)
     keys, ranks = common
@@ -79,7 +91,12 @@ def prefixes(grams: np.ndarray, starts: np.ndarray, common: np.ndarray, percent:
     order = np.lexsort((grams, rank, owner))
     place = np.arange(len(grams)) - np.repeat(starts[:-1], size)
     least = -(-percent * size // 100)  # n-grams that a similar set must share
-    return order[place < np.repeat(size - least + 1, size)]
+    leading = np.zeros(len(grams), bool)
+    leading[order[place < np.repeat(size - least + 1, size)]] = True
+    checked = grams < np.uint64(min(CHECKED_SHARE * (100 - percent) / 100, 0.99) * 2.0 ** 64)
+    spare = np.bincount(owner[checked], minlength=len(size)) - (size - least + 1)
+    at = np.flatnonzero(leading | checked)
+    return at, leading[at], checked[at], spare
 
 
 def _longs(values: np.ndarray) -> pa.Array:
@@ -175,7 +192,7 @@ def _relabel(index: DataFrame, links: DataFrame | None) -> DataFrame:
 
 def link_sets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that join all sets which chains of similar pairs connect."""
-    tried, links, open_index = None, None, _relabel(index, None)
+    tried, links, open_index = None, None, index
     for _ in range(LEADER_ROUNDS):
         # Each set's next leader: the smallest set outside its group on one of its lists.
         lowest = open_index.groupBy("gram").agg(F.min_by("set", F.struct("unit", "set")).alias("lead"),
@@ -259,14 +276,25 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80, lower: bool = T
     def index_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             grams, starts = ngram_sets(hash_words(part.column("text"), lower), n)
-            at = prefixes(grams, starts, common.value, percent)
+            at, leading, checked, spare = index_entries(grams, starts, common.value, percent)
             owner = np.searchsorted(starts, at, "right") - 1
-            yield pa.record_batch([_longs(grams[at]), _longs(set_keys(grams, starts)[owner]),
-                                   pa.array(np.diff(starts)[owner].astype(np.int32))], ["gram", "set", "size"])
-
-    entries = docs.mapInArrow(index_rows, "gram long, set long, size int")
-    lists = entries.groupBy("gram").agg(F.min("set").alias("x"), F.max("set").alias("y")).where("x <> y").select("gram")
-    index = stored(entries.join(lists, "gram").distinct(), "index")
+            keys = set_keys(grams, starts)
+            once = np.zeros(len(keys), bool)
+            once[np.unique(keys, return_index=True)[1]] = True
+            kept = once[owner]  # copies near each other are indexed once
+            at, owner = at[kept], owner[kept]
+            yield pa.record_batch(
+                [_longs(grams[at]), _longs(keys[owner]), pa.array(np.diff(starts)[owner].astype(np.int32)),
+                 pa.array(spare[owner].astype(np.int32)), pa.array(leading[kept]), pa.array(checked[kept])],
+                ["gram", "set", "size", "spare", "leading", "checked"])
+
+    found = docs.mapInArrow(index_rows, "gram long, set long, size int, spare int, leading boolean, checked boolean")
+    with stored_for(found, "entries") as entries:
+        lists = entries.groupBy("gram").agg(F.min("set").alias("x"), F.max("set").alias("y")).where("x <> y").select("gram")
+        shared = stored(entries.join(lists, "gram").distinct(), "shared-entries")
+    hopeful = shared.groupBy("set").agg(F.count_if("checked").alias("n"), F.max("spare").alias("spare")).where("n > spare")
+    index = stored(shared.where("leading").join(hopeful.select("set"), "set").select("gram", "set", "size"), "index")
+    index = _relabel(index, None)
 
     owners = signed.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
     asked = stored(owners.join(index.select("set").distinct(), "set").select("doc_id"), "indexed-documents")
@@ -280,13 +308,14 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80, lower: bool = T
             yield pa.record_batch([_longs(set_keys(grams, starts)), high, low], ["set", "high", "low"])
 
     chosen = docs.join(broadcast_if_small(asked, MAX_BROADCAST_SETS), "doc_id", "left_semi")
-    held = stored(chosen.mapInArrow(hold, "set long, high array<int>, low array<int>"), "sets")
-    # Only repeated rows hold a set twice, so only theirs have to meet.
-    twice = stored(held.groupBy("set").count().where("count > 1").select("set"), "repeated-sets")
-    twice = broadcast_if_small(twice, MAX_BROADCAST_SETS)
-    sets = held.join(twice, "set", "left_anti").unionByName(
-        held.join(twice, "set", "left_semi").dropDuplicates(["set"]))
-    groups = connected_components(link_sets(index, sets, percent))
+    with stored_for(chosen.mapInArrow(hold, "set long, high array<int>, low array<int>"), "sets") as held:
+        # Only repeated rows hold a set twice, so only theirs have to meet.
+        twice = stored(held.groupBy("set").count().where("count > 1").select("set"), "repeated-sets")
+        twice = broadcast_if_small(twice, MAX_BROADCAST_SETS)
+        sets = held.join(twice, "set", "left_anti").unionByName(
+            held.join(twice, "set", "left_semi").dropDuplicates(["set"]))
+        links = stored(link_sets(index, sets, percent), "links")
+    groups = connected_components(links)
 
     keyed = signed.join(groups, signed["set"] == groups["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "set").alias("unit"))
