@@ -1,7 +1,8 @@
 """Shallow Gini decision trees grown from histograms aggregated on Spark.
 
-Every feature is cut at candidate thresholds (approximate quantiles, so a
-threshold is a data value and ``x <= t`` goes left).  One aggregation pass
+Every feature is cut at candidate thresholds: approximate quantiles of all
+rows, and the edges and quartiles of every anomaly cluster, so that a cluster
+of few rows can be told apart too (``x <= t`` goes left).  One aggregation pass
 counts rows and weighted classes per (cluster, node, fold, class, feature,
 bin); the best split of every node is then found from cumulative sums on the
 Spark driver, which only ever sees these histograms.  Depth-2 trees need a
@@ -27,6 +28,9 @@ GRID_MIN_LEAF = (100, 500, 1000)
 GRID_MIN_SPLIT = (100, 500, 1000)
 FOLDS = 5
 THRESHOLD_BINS = 64
+CLUSTER_QUANTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
+# Sums of fractional weights can miss a whole number by this much.
+_ROUNDING = 1e-6
 
 
 @dataclass
@@ -46,9 +50,17 @@ class Node:
 
 
 def candidate_thresholds(df: DataFrame, columns: list[str], bins: int = THRESHOLD_BINS) -> list[np.ndarray]:
+    """Sorted candidates per feature; a cluster's values can fall on either side of a cut."""
     probs = [i / bins for i in range(1, bins)]
     row = df.agg(*[F.percentile_approx(c, probs, 10000).alias(c) for c in columns]).first()
-    return [np.unique(np.asarray([v for v in (row[c] or []) if v is not None], dtype=float)) for c in columns]
+    clusters = df.where("label = 1").groupBy("cluster").agg(
+        *[F.percentile_approx(c, list(CLUSTER_QUANTILES), 10000).alias(c) for c in columns]).collect()
+    out = []
+    for c in columns:
+        edges = np.array([v for r in clusters for v in (r[c] or [])], dtype=float)
+        out.append(np.unique(np.concatenate([np.asarray(row[c] or [], dtype=float), edges,
+                                             np.nextafter(edges, -np.inf)])))
+    return out
 
 
 def _bin(col: str, thresholds: np.ndarray) -> Column:
@@ -101,18 +113,20 @@ def best_split(n: np.ndarray, w: np.ndarray, thresholds: list[np.ndarray], min_l
     """(feature, bin) of the best Gini split of a node with counts n[f, b, c], or None.
 
     A node is split only if it has at least ``min_split`` rows, both classes,
-    and a split leaving ``min_leaf`` rows on each side.
+    and a split leaving ``min_leaf`` rows on each side.  Rows count by their
+    balanced weight ``w``, as if anomalies were repeated to match normal rows.
     """
     total_n = n[0].sum()
     total_w = w[0].sum(axis=0)
-    if total_n < max(min_split, 2) or (total_w > 0).sum() < 2:
+    if total_n < 2 or total_w.sum() < min_split - _ROUNDING or (total_w > 0).sum() < 2:
         return None
     left_n = np.cumsum(n.sum(axis=-1), axis=1)
     left_w = np.cumsum(w, axis=1)
     right_n = total_n - left_n
     right_w = total_w[None, None, :] - left_w
     gain = _gini_mass(total_w) - _gini_mass(left_w) - _gini_mass(right_w)
-    valid = (left_n >= max(min_leaf, 1)) & (right_n >= max(min_leaf, 1))
+    least = min_leaf - _ROUNDING
+    valid = (left_n >= 1) & (right_n >= 1) & (left_w.sum(axis=-1) >= least) & (right_w.sum(axis=-1) >= least)
     for f, t in enumerate(thresholds):
         valid[f, len(t):] = False
     if not valid.any():

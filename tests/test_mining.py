@@ -172,3 +172,19 @@ def test_rule_backtest_counts_match_rule_hits(spark, sf0001):
             .toPandas().set_index(["version", "rule_index"])["count"])
     assert got["hits"].to_dict() == want.to_dict()
     assert ((got["precision"] >= 0) & (got["precision"] <= 1)).all()
+
+
+def test_clusters_of_few_rows_get_precise_rules(spark):
+    # 6000 normal rows; one pattern of 300 rows in x, and one of 12 rows (0.2%) in y.
+    rows = spark.range(6312).select(
+        "id", F.when(F.col("id") < 6000, -1).when(F.col("id") < 6300, 0).otherwise(1).alias("cluster"),
+        (F.col("id") >= 6000).cast("int").alias("label"), F.lit("train").alias("part"),
+        (F.col("id") % 5).cast("int").alias("fold"),
+        (F.pmod(F.hash("id"), F.lit(1000)) / 1000 + F.when(F.col("id").between(6000, 6299), 2).otherwise(0)).alias("x"),
+        (F.pmod(F.hash("id", F.lit(1)), F.lit(1000)) / 1000 + F.when(F.col("id") >= 6300, 2).otherwise(0)).alias("y"))
+    train = balance.balance_weights(rows).cache()
+    fitted, _, _ = pipeline.fit_trees(train, ["x", "y"], [0, 1], seed=1)
+    for cluster, tree in fitted.items():
+        own = train.where(F.col("cluster").isin(-1, cluster))
+        assert own.where(trees.predict_expr(tree, ["x", "y"]) != F.col("label")).count() == 0
+    train.unpersist()
