@@ -84,6 +84,21 @@ def test_edited_benchmark_items_are_found(spark):
     assert find_leaks(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_edited_items_are_found_in_any_number_of_documents(spark):
+    rng = random.Random(6)
+    items = [prose(rng, 20, 5000), prose(rng, 25, 5000)]
+    copies = []
+    for item in items:
+        words = item.split()
+        copies.append(" ".join("changed" if at % 7 == 3 else w for at, w in enumerate(words)))
+        # Added words part all runs of three.
+        copies.append(" ".join(w + " added" * (at % 2) for at, w in enumerate(words)))
+    texts = [f"{prose(rng, 30, 5000)} {copies[i % 4]} {prose(rng, 30, 5000)}" for i in range(240)] + [items[0]]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_leaks(frame(spark, texts), benchmark).collect()}
+    assert found == {(i, i % 4 // 2) for i in range(240)} | {(240, 0)}
+
+
 def test_licences_are_named_and_inherited(spark):
     # Made-up files of one repository.
     files = [("r/LICENSE", "Released under the MIT License."), ("r/a/b.py", "x = 1"), ("r/v/COPYING", "some words\n"
