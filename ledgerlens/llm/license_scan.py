@@ -1,4 +1,4 @@
-"""Licences of source files: TF-IDF match of notices to templates, then inheritance along directories.
+"""Licences of source files: TF-IDF match of notices, headers and licence texts to templates, then inheritance.
 
 Everything runs on built-in column functions; the templates are the only
 table that is sent to every task.
@@ -10,22 +10,14 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from ledgerlens.llm.license_texts import license_templates
 from ledgerlens.llm.store import stored
 
-# Notices by which common licences are declared, under their SPDX identifiers.
-TEMPLATES = {
-    "MIT": "Released under the MIT License.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3.",
-    "AGPL-3.0": "This program is licensed under the GNU Affero General Public License, version 3.",
-    "BSD-3-Clause": "Licensed under the BSD 3-Clause License.",
-    "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-}
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)([.-][^/]*)?$"
-_NOTICE = r"(?i)licen[sc]|copyright|redistribut|permission"
+_NOTICE = r"(?i)licen[sc]|copyright|redistribut|permission|CC0"
+# A comment between marks; and the breaks before lines that are no line comments.
+_COMMENT = r"(?s)/\*.*?\*/|<!--.*?-->|\"\"\".*?\"\"\""
+_NO_COMMENT = r"\n(?![ \t]*(?:#|//|\*|;|--|%))"
 _TERM = r"[\p{L}\p{N}]+(?:\.[0-9]+)?"
 
 
@@ -33,26 +25,37 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0))
 
 
-def template_weights(spark: SparkSession, templates: dict[str, str]) -> DataFrame:
-    """TF-IDF weight of each term of each template, each template at length 1: ``license``, ``term``, ``weight``, ``idf``."""
-    rows = spark.createDataFrame(list(templates.items()), "license string, notice string")
-    tf = rows.select("license", F.explode(terms(F.col("notice"))).alias("term")).groupBy("license", "term").count()
+def template_weights(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
+    """TF-IDF weight of each term of each template, each template at length 1: ``template``, ``license``, ``term``, ``weight``, ``idf``."""
+    rows = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, license string, notice string")
+    tf = (rows.select("template", "license", F.explode(terms(F.col("notice"))).alias("term"))
+              .groupBy("template", "license", "term").count())
     idf = tf.groupBy("term").agg((F.log(F.lit(1.0 + len(templates)) / (1 + F.count("*"))) + 1).alias("idf"))
     tf = tf.join(idf, "term").withColumn("weight", F.col("count") * F.col("idf"))
-    norm = tf.groupBy("license").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    return tf.join(norm, "license").select("license", "term", (F.col("weight") / F.col("norm")).alias("weight"), "idf")
+    norm = tf.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    return tf.join(norm, "template").select("template", "license", "term", (F.col("weight") / F.col("norm")).alias("weight"), "idf")
 
 
-def match_notices(files: DataFrame, templates: dict[str, str], min_cosine: float) -> DataFrame:
-    """The licence that a file's own notice names: ``path``, ``license``, ``cosine``.
+def passages(path: Column, text: Column) -> Column:
+    """What may declare a licence: lines, paragraphs, comments, and the whole of a licence file."""
+    parts = F.concat(F.split(text, "\n"), F.split(text, r"\n[ \t\r]*\n"), F.split(text, _NO_COMMENT),
+                     F.regexp_extract_all(text, F.lit(_COMMENT), F.lit(0)),
+                     F.when(path.rlike(LICENSE_FILE), F.array(text)).otherwise(F.array().cast("array<string>")))
+    return F.array_distinct(F.filter(parts, lambda part: part.rlike(_NOTICE)))
 
-    Each line that may be a notice is compared by itself, so a short header in
-    a long file counts in full.
+
+def match_notices(files: DataFrame, templates: dict[str, list[str]], min_cosine: float) -> DataFrame:
+    """The licence that a file's own text names: ``path``, ``license``, ``cosine``.
+
+    Each passage that may declare one is compared by itself, so a short header
+    in a long file counts in full.
     """
+    templates = [(name, text) for name, texts in templates.items() for text in texts]
     weights = template_weights(files.sparkSession, templates)
     lines = (files.where(F.col("text").rlike(_NOTICE))
-                  .select("path", F.posexplode(F.split("text", "\n")).alias("line", "notice"))
-                  .where(F.col("notice").rlike(_NOTICE)))
+                  .select("path", F.posexplode(passages(F.col("path"), F.col("text"))).alias("line", "notice"))
+                  # All that follows is counted within a passage, so its terms need no dealing of their own.
+                  .repartition("path", "line"))
     counts = (lines.select("path", "line", F.explode(terms(F.col("notice"))).alias("term"))
                    .groupBy("path", "line", "term").count())
     idf = weights.select("term", "idf").distinct()
@@ -60,11 +63,11 @@ def match_notices(files: DataFrame, templates: dict[str, str], min_cosine: float
     other = 1.0 + math.log(1.0 + len(templates))
     sized = (counts.join(F.broadcast(idf), "term", "left")
                    .withColumn("w", F.col("count") * F.coalesce("idf", F.lit(other))))
-    vector = F.broadcast(weights.groupBy("term").agg(F.collect_list(F.struct("license", "weight")).alias("in")))
+    vector = F.broadcast(weights.groupBy("term").agg(F.collect_list(F.struct("template", "license", "weight")).alias("in")))
     dots = (sized.join(vector, "term", "left")
                  .select("path", "line", (F.col("w") ** 2).alias("square"), "w", F.explode_outer("in").alias("in")))
     norm = sized.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
-    score = (dots.where("in is not null").groupBy("path", "line", F.col("in.license").alias("license"))
+    score = (dots.where("in is not null").groupBy("path", "line", "in.template", "in.license")
                  .agg(F.sum(F.col("w") * F.col("in.weight")).alias("dot")).join(norm, ["path", "line"])
                  .withColumn("cosine", F.col("dot") / F.col("norm")).where(F.col("cosine") >= min_cosine))
     best = score.groupBy("path").agg(F.max(F.struct("cosine", "license")).alias("best"))
@@ -76,10 +79,11 @@ def parent(path: Column) -> Column:
     return F.regexp_replace(path, "/?[^/]*$", "")
 
 
-def scan_licenses(files: DataFrame, templates: dict[str, str] | None = None, min_cosine: float = 0.6) -> DataFrame:
+def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = None, min_cosine: float = 0.6) -> DataFrame:
     """Per row of ``files`` (path, text): ``license``, its ``cosine`` and the ``basis``.
 
-    The basis is ``own`` if a notice in the file names the licence,
+    ``templates`` holds the texts that declare each licence.  The basis is
+    ``own`` if a notice, header or licence text in the file names the licence,
     ``inherited`` if the nearest directory above with a licence file does
     (``license_dir``), and NULL, like the licence, if neither does.  Among
     several licence files of a directory the best match counts, ties by name.
@@ -87,7 +91,7 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] | None = None, min
     that repeat a path share the best notice of them.  Other columns are ignored.
     """
     files = files.select("path", "text")
-    own = stored(match_notices(files.where("path is not null"), templates or TEMPLATES, min_cosine), "file-licenses")
+    own = stored(match_notices(files.where("path is not null"), templates or license_templates(), min_cosine), "file-licenses")
     declared = (own.where(F.col("path").rlike(LICENSE_FILE)).groupBy(parent(F.col("path")).alias("above"))
                    .agg(F.max(F.struct("cosine", "license")).alias("given")))
     # Directories are few next to their files, so each looks for its licence once.

@@ -1,6 +1,7 @@
 import math
 import os
 import random
+import textwrap
 from collections import Counter
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontamination import find_leaks
 from ledgerlens.llm.license_scan import scan_licenses
+from ledgerlens.llm.license_texts import HEADERS, license_templates
 from ledgerlens.llm.line_dedup import drop_recurring_lines
 from ledgerlens.llm.lm_scoring import score_documents
 from ledgerlens.llm.mixing import mix_sources
@@ -111,6 +113,29 @@ def test_licences_are_named_and_inherited(spark):
                    "r/v/d.py": ("Apache-2.0", "own", None), "q/e.py": (None, None, None), None: (None, None, None)}
 
 
+def test_licence_texts_headers_and_identifiers_are_recognised(spark):
+    # Made-up files around real licence texts.
+    texts = {name: max(own, key=len) for name, own in license_templates().items()}
+    full = {name: text for name, text in texts.items() if len(text) > 700 and name != "AGPL-3.0"}
+    files = {f"full/{name}/LICENSE": (name, "Copyright 2019 A. Nobody\n\n" + text) for name, text in full.items()}
+    affero = full["GPL-3.0"].replace("29 June", "19 November")
+    affero = affero.replace("GNU GENERAL", "GNU AFFERO GENERAL").replace("GNU General", "GNU Affero General")
+    files["full/AGPL-3.0/COPYING"] = ("AGPL-3.0", affero)
+    for name, own in HEADERS.items():
+        lines = ["Copyright 2019 A. Nobody", "", *textwrap.wrap(own[-1], 70)]
+        files[f"hash/{name}.py"] = (name, "import os\n" + "".join(f"# {x}\n" for x in lines) + "x = 1\n" * 30)
+        files[f"star/{name}.c"] = (name, "/*\n" + "\n".join(lines) + "\n*/\nint x;\n" + "int y;\n" * 30)
+    for name in texts:
+        files[f"spdx/{name}.py"] = (name, f"# SPDX-License-Identifier: {name}\nx = 1")
+    files |= {"a/t.txt": ("MPL-2.0", "Mozilla Public License Version 2.0"), "a/m.c": ("MIT", f"/*\n{full['MIT'][12:]}*/\nint x;"),
+              "a/old.c": ("GPL-2.0", "/* it under the terms of the GNU General Public License as published by\n"
+                          " * the Free Software Foundation; either version 2 of the License, or\n * any later version. */"),
+              "a/none.py": (None, "# Copyright 2019 A. Nobody. All rights reserved.\nprint('no permission')"),
+              "a/other.py": (None, "# SPDX-License-Identifier: Madeup-1.7\nx = 1")}
+    rows = scan_licenses(spark.createDataFrame([(k, v[1]) for k, v in files.items()], "path string, text string")).collect()
+    assert {r["path"]: r["license"] for r in rows} == {k: v[0] for k, v in files.items()}
+
+
 def test_language_model_beats_the_unigram_base(spark):
     rng = random.Random(4)
     # Two made-up languages, told apart by their commonest words.
