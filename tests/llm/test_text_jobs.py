@@ -71,6 +71,14 @@ def test_recurring_lines_go_but_for_the_first_document(spark):
     assert rows[-2]["text"] is None and rows[-1]["text"] == ""
 
 
+def test_blocks_of_recurring_lines_go_whole(spark):
+    rng = random.Random(7)
+    block = "\n".join(["All rights to this archive are kept", "Home", "", "Read our notes on cookies", "Write to the keepers of it"])
+    texts = [f"{prose(rng, 12)}\n{block}\n{prose(rng, 9)}" for _ in range(30)]
+    rows = drop_recurring_lines(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r["dropped_lines"] for r in rows] == [0] + [3] * 29
+
+
 def test_edited_benchmark_items_are_found(spark):
     rng = random.Random(3)
     items = [prose(rng, rng.randrange(15, 50), 5000) for _ in range(8)] + [None, "", "two words"]
