@@ -2,8 +2,8 @@
 
 Lines are parsed by a log-template tree of fixed depth: first by their number
 of words, then by their leading words, with every word that holds a digit
-taken as a field.  In a leaf that many documents reach, a word that is rare at
-its place is a field too; what stays constant is the line's template.
+taken as a field.  In a leaf that many documents reach, a word that only a small share of the
+lines has at its place is a field too; what stays constant is the line's template.
 A template that recurs in many documents, alone or in a block of such lines,
 between differing neighbours is boilerplate.  It stays in the first document that has it and is dropped from
 the others.  Everything runs on built-in column functions.
@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from ledgerlens.llm.store import broadcast_if_small, stored
 
 MAX_BROADCAST_LEAVES = 1 << 20
+# A word at its place in this share of a leaf's lines is no value of a field, however large the corpus.
+COMMON_SHARE = 0.3
 
 
 def _words(line: Column) -> Column:
@@ -57,14 +59,22 @@ def find_boilerplate(docs: DataFrame, min_docs: int, depth: int, constant: float
     spread = distinct.select("leaf", "line", "n", F.posexplode("words").alias("slot", "word")).where("word <> 0")
     spread = stored(spread, "line-words")
     steady = (spread.groupBy("leaf", "slot", "word").agg(F.sum("n").alias("times"))
-                    .where(F.col("times") >= min_docs).drop("times"))
+                    .where(F.col("times") >= min_docs).join(leaves, "leaf")
+                    .select("leaf", "slot", "word", (F.col("times") >= COMMON_SHARE * F.col("lines")).alias("common")))
     form, form2 = F.hash("slot", "word").cast("long"), F.hash("word", "slot").cast("long")
+
+    def common(value: Column) -> Column:
+        return F.sum(F.when(F.col("common"), value).otherwise(0))
+
     templates = (spread.join(steady, ["leaf", "slot", "word"]).groupBy("leaf", "line")
-                       .agg(F.count("*").alias("steady"), F.struct(F.sum(form), F.sum(form2)).alias("form")))
+                       .agg(F.count("*").alias("steady"), F.struct(F.sum(form), F.sum(form2)).alias("form"),
+                            common(F.lit(1)).alias("shared"), F.struct(common(form), common(form2)).alias("shared_form")))
+    # Where the words common to the leaf say too little, several templates share it: each word seen often enough counts.
     least = constant * F.col("size")
     sized = found.select("doc_id", "place", "leaf", "line", F.size("words").alias("size"))
     seen = (sized.join(templates, ["leaf", "line"]).where(F.col("steady") >= least)
-                 .withColumn("template", F.xxhash64("leaf", "form")))
+                 .withColumn("template", F.when(F.col("shared") >= least, F.xxhash64("leaf", "shared_form"))
+                                          .otherwise(F.xxhash64("leaf", "form"))))
     seen = stored(seen.select("template", "doc_id", "place", "size").distinct(), "templates")
 
     def many(rows: DataFrame, column: str) -> DataFrame:

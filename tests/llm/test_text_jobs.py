@@ -79,6 +79,14 @@ def test_blocks_of_recurring_lines_go_whole(spark):
     assert [r["dropped_lines"] for r in rows] == [0] + [3] * 29
 
 
+def test_common_values_of_fields_make_no_templates(spark):
+    rng = random.Random(8)
+    names, towns = [[f"{kind}{chr(97 + i)}" for i in range(20)] for kind in ("name", "town")]
+    lines = [f"This page was written by {names[i % 20]} in {towns[i // 20]} for the archive" for i in range(400)]
+    rows = drop_recurring_lines(frame(spark, [f"{prose(rng, 12)}\n{x}\n{prose(rng, 9)}" for x in lines])).collect()
+    assert sum(r["dropped_lines"] for r in rows) == 399
+
+
 def test_edited_benchmark_items_are_found(spark):
     rng = random.Random(3)
     items = [prose(rng, rng.randrange(15, 50), 5000) for _ in range(8)] + [None, "", "two words"]
