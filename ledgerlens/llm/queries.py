@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerlens.llm.decontamination import find_leaks
+from ledgerlens.llm.filter_audit import audit_filters
 from ledgerlens.llm.language_id import identify_languages, train_languages
 from ledgerlens.llm.line_dedup import drop_recurring_lines
 from ledgerlens.llm.lm_scoring import score_documents
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.ngram_join import join_similar
+from ledgerlens.llm.packing import pack_sequences
 from ledgerlens.llm.quality_rules import apply_quality_rules
+from ledgerlens.llm.store import broadcast_if_small, stored
 from ledgerlens.llm.substring_dedup import digest, remove_repeats
 from ledgerlens.llm.token_counts import count_tokens
+from ledgerlens.llm.vector_codes import compress_vectors
 from ledgerlens.sources.raw import read_table
 
 TOKEN_MODEL = "piece_bpe_32k.model"
+PACKED_MODEL = "byte_bpe_50k.json"
+# Labels whose sums may be sent to every task; more are joined through a shuffle.
+MAX_BROADCAST_LABELS = 100_000
 
 
 def fold_of(doc_id: Column, folds: int) -> Column:
@@ -74,3 +82,25 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, edited or not."""
     return find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five document filters remove in every order, per language, and what good documents that costs."""
+    return audit_filters(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A code of eight bytes for every embedding, with its error and that of all vectors of its label."""
+    codes, books = compress_vectors(read_table(spark, sf_dir, "embeddings"))
+    codes = stored(codes, "vector-codes")
+    sums = stored(codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    books_hash = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return (codes.join(broadcast_if_small(sums, MAX_BROADCAST_LABELS), F.col("label").eqNullSafe(F.col("_label")))
+                 .select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error",
+                         F.lit(books_hash).alias("codebooks_sha256")))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 2048 tokens."""
+    pieces = pack_sequences(read_table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], PACKED_MODEL))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
