@@ -1,10 +1,13 @@
 """Closed trailing-window aggregates per entity: counts, sums, distinct counts.
 
 A row at time t sees every row of its key with a time in [t - w, t], itself
-and all ties included.  Rows are shuffled by (key, day bucket); a row whose
-time lies within the longest window of the next day boundary is also copied
-into the following bucket(s) as history, so every frame is complete inside
-one partition while no partition holds more than a few days of one key.
+and all ties included.  Each row adds its value to a running total at its own
+time and takes it away a second after it has left the window, so the work
+grows with the number of rows and not with the rows in a window.
+
+Rows are shuffled by (key, time slot); a row whose time lies within the longest
+window of the next slot is also copied there as history.  A busy key is thus
+spread over several tasks a day, and every total is complete in one of them.
 """
 
 from __future__ import annotations
@@ -13,11 +16,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ledgerlens.functions.time import DAY
+from ledgerlens.functions.time import HOUR
 from ledgerlens.operators.axes import DAYCOL, SEC
 
 COUNT, SUM, DISTINCT = "count", "sum", "distinct"
 COUNT_KINDS = (COUNT, SUM, DISTINCT)
+# Marks a row at its own time, among its copies that leave a window.
+_ENTERS = -1
+
+# Shortest time slot; with windows of an hour a sixth of the rows is copied.
+MIN_SLOT = 6 * HOUR
 
 
 @dataclass(frozen=True)
@@ -34,41 +42,75 @@ class Trailing:
     value: str | None = None
     where: str | None = None
 
+    def counted(self) -> Column:
+        """The value a row brings in; NULL where it brings none."""
+        value = F.lit(1) if self.kind == COUNT else F.col(self.value)
+        return F.when(F.col(self.where), value) if self.where else value
+
+
+def _live(rows: DataFrame, specs: list[Trailing], group: list[str]) -> tuple[DataFrame, dict]:
+    """Add, per counted value, the times at which the row's value occurred before and occurs next."""
+    times, cols = {}, {}
+    for s in specs:
+        if s.kind == DISTINCT and (s.value, s.where) not in times:
+            i = len(times)
+            times[s.value, s.where] = f"_before{i}", f"_after{i}"
+            same = Window.partitionBy(*group, s.counted()).orderBy(SEC)
+            cols |= {f"_before{i}": F.lag(SEC).over(same), f"_after{i}": F.lead(SEC).over(same)}
+    return rows.withColumns(cols) if cols else rows, times
+
+
+def _totals(spec: Trailing, times: dict, leaving: Column, running) -> Column:
+    """The spec's aggregate, from what enters at a row's time and leaves after its window."""
+    value, enters, leaves = spec.counted(), leaving == _ENTERS, leaving == spec.seconds
+
+    def total(x: Column, start: Column | bool = True, end: Column | bool = True) -> Column:
+        return F.sum(F.when(enters & start, x).when(leaves & end, -x)).over(running)
 
-def _aggregate(spec: Trailing, window) -> Column:
-    keep = F.col(spec.where) if spec.where else F.lit(True)
     if spec.kind == COUNT:
-        return F.count(F.when(keep, F.lit(1))).over(window)
-    if spec.kind == SUM:
-        return F.sum(F.when(keep, F.col(spec.value))).over(window)
+        return F.coalesce(total(value), F.lit(0))
     if spec.kind == DISTINCT:
-        return F.size(F.collect_set(F.when(keep, F.col(spec.value))).over(window))
-    raise ValueError(f"unknown trailing aggregate {spec.kind!r}")
+        # A value is live from an occurrence without a recent one before it to one without a next in time.
+        before, after = map(F.col, times[spec.value, spec.where])
+        one = F.when(value.isNotNull(), F.lit(1))
+        return F.coalesce(total(one, before.isNull() | (before < F.col(SEC) - spec.seconds),
+                                after.isNull() | (after > F.col(SEC) + spec.seconds)), F.lit(0))
+    # Whole units and fractions are summed apart: a large amount that leaves then takes no digits of small ones along.
+    value = F.when(F.abs(value.cast("double")) < float("inf"), value.cast("double"))
+    fraction = value % 1.0
+    return F.when(total(F.when(value.isNotNull(), F.lit(1))) > 0, total(value - fraction) + total(fraction))
 
 
 def trailing(df: DataFrame, key: str, specs: list[Trailing]) -> DataFrame:
     """Append one column per spec; rows with NULL key or time get 0 (counts) or NULL (sums).
 
-    ``df`` must carry the ``_sec``/``_day`` axes.  The output is hash
-    partitioned by (key, _day), which later day-level operators reuse.
+    ``df`` must carry the ``_sec``/``_day`` axes.  Sums leave out NaN and infinite values.
     """
-    longest = max(s.seconds for s in specs)
+    if unknown := {s.kind for s in specs} - set(COUNT_KINDS):
+        raise ValueError(f"unknown trailing aggregates {sorted(unknown)}")
+    windows = sorted({s.seconds for s in specs})
+    slot = max(windows[-1], MIN_SLOT)
     valid = F.col(key).isNotNull() & F.col(SEC).isNotNull()
-    last_bucket = F.floor((F.col(SEC) + F.lit(longest)) / F.lit(DAY)).cast("long")
-    buckets = F.when(valid, F.sequence(F.col(DAYCOL), last_bucket)).otherwise(F.array(F.col(DAYCOL)))
-    copies = df.withColumn("_b", F.explode(buckets))
-
-    part = Window.partitionBy(F.col(key), F.col("_b")).orderBy(F.col(SEC))
-    outs = []
-    for s in specs:
-        agg = _aggregate(s, part.rangeBetween(-s.seconds, 0))
-        if s.kind == SUM:
-            out = F.when(valid, agg)
-        else:
-            out = F.when(valid, agg).otherwise(F.lit(0)).cast("long")
-        outs.append(out.alias(s.name))
-
-    base = [c for c in df.columns if c != DAYCOL]
-    return (copies.select(*base, F.col(DAYCOL).alias("_home"), F.col("_b"), *outs)
-                  .where(F.col("_b") == F.col("_home"))
-                  .select(*base, F.col("_b").alias(DAYCOL), *[s.name for s in specs]))
+    home = F.floor(F.col(SEC) / slot)
+    # Rows that see nothing are spread by what they have of both.
+    slots = F.when(valid, F.sequence(home, F.floor((F.col(SEC) + windows[-1]) / slot))).otherwise(
+        F.array(F.xxhash64(key, SEC)))
+    rows = (df.withColumn("_slot", F.explode(slots)).withColumn("_home", ~valid | (F.col("_slot") == home))
+              .repartition(F.col(key), F.col("_slot")))
+    rows, times = _live(rows, specs, [key, "_slot"])
+
+    ends = F.array(*[F.lit(w) for w in (_ENTERS, *windows)])
+    ends = F.when(valid, F.filter(ends, lambda w: (w == _ENTERS) | (F.col(SEC) + w + 1 < (F.col("_slot") + 1) * slot))).otherwise(
+        F.array(F.lit(_ENTERS)))
+    events = rows.withColumn("_leaves", F.explode(ends))
+    enters = F.col("_leaves") == _ENTERS
+    # What leaves a window needs no more than the totals read.
+    used = {SEC, key, *(c for s in specs for c in (s.value, s.where) if c)}
+    light = {c: F.when(enters & F.col("_home"), F.col(c)) for c in df.columns if c not in used}
+    at = F.when(enters, F.col(SEC)).otherwise(F.col(SEC) + F.col("_leaves") + 1)
+    running = Window.partitionBy(key, "_slot").orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    totals = {s.name: _totals(s, times, F.col("_leaves"), running) for s in specs}
+    seen = events.withColumns(light | {"_at": at}).withColumns(totals).where(enters & F.col("_home"))
+    return seen.select(*[c for c in df.columns if c != DAYCOL], DAYCOL, *[
+        F.when(valid, F.col(s.name)).alias(s.name) if s.kind == SUM
+        else F.when(valid, F.col(s.name)).otherwise(F.lit(0)).cast("long").alias(s.name) for s in specs])
