@@ -11,12 +11,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlens.plans import activity as act
-from ledgerlens.plans import bill
-from ledgerlens.plans import internal
-from ledgerlens.plans import transfer as tp
-from ledgerlens.plans import withdrawal as cw
 from ledgerlens.plans.common import collect_config
+from ledgerlens.plans.mining_queries import TIME_COLUMN, domain_features
 from ledgerlens.sources.raw import read_table
 
 RULE_DOC_SCHEMA = (
@@ -66,20 +62,9 @@ def rule_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditions(read_table(spark, data_dir, "rule_docs"), read_table(spark, data_dir, "feature_catalog"))
 
 
-def feature_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The five feature tables, lazily planned."""
-    from ledgerlens.domains import ACTIVITY, BILL_PAYMENT, INTERNAL, TRANSFER, WITHDRAWAL
-    from ledgerlens.plans.common import conformed_with_axes, listed_products
-    from ledgerlens.sources.raw import read_conformed
-    transfers = conformed_with_axes(spark, data_dir, TRANSFER)
-    return {
-        "transfer": tp.transfer_features(read_conformed(spark, data_dir, TRANSFER)),
-        "bill_payment": bill.bill_features(conformed_with_axes(spark, data_dir, BILL_PAYMENT),
-                                           listed_products(spark, data_dir)),
-        "cash_withdrawal": cw.withdrawal_features(conformed_with_axes(spark, data_dir, WITHDRAWAL), transfers),
-        "account_activity": act.activity_features(conformed_with_axes(spark, data_dir, ACTIVITY)),
-        "internal_txn": internal.internal_features(conformed_with_axes(spark, data_dir, INTERNAL)),
-    }
+def feature_table(spark: SparkSession, data_dir: str, domain: str) -> DataFrame | None:
+    """A domain's feature table; None for a domain without one."""
+    return domain_features(spark, data_dir, domain) if domain in TIME_COLUMN else None
 
 
 def fire(features: DataFrame, domain: str, conds: list, keep: list[str]) -> DataFrame:
@@ -122,12 +107,12 @@ def rule_hits(spark: SparkSession, data_dir: str, keep_time: bool = False) -> Da
     by_domain: dict[str, list] = {}
     for r in collect_config(conds, "rule conditions"):
         by_domain.setdefault(r["domain"], []).append(r.asDict())
-    tables = feature_tables(spark, data_dir)
-    parts = []
+    known = "domain string, version int, rule_index int, id long"
+    parts = [spark.createDataFrame([], known + (", account_id string, event_time timestamp_ntz" if keep_time else ""))]
     for domain, cs in sorted(by_domain.items()):
-        if domain not in tables:
+        feats, keep = feature_table(spark, data_dir, domain), ["id"]
+        if feats is None:
             continue
-        feats, keep = tables[domain], ["id"]
         if keep_time:
             feats = feats.withColumn("event_time", F.col(TIME_COLUMNS[domain]))
             keep = ["id", "account_id", "event_time"]
