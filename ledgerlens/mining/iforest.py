@@ -12,11 +12,12 @@ raw score minus its ``share`` quantile, so negative means anomalous.
 from __future__ import annotations
 
 import math
+import os
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from ledgerlens.mining.stats import average_path_length
 from ledgerlens.session import ship_package
@@ -119,7 +120,12 @@ def fit_forest(matrix: DataFrame, columns: list[str], trees: int = 100, psi: int
         out.insert(0, "tree", tree)
         return out
 
-    nodes = sample.groupBy("tree").applyInPandas(grow, NODE_SCHEMA).toPandas()
+    return _forest(sample.groupBy("tree").applyInPandas(grow, NODE_SCHEMA).toPandas(), psi, columns)
+
+
+def _forest(nodes: pd.DataFrame, psi: int, columns: list[str]) -> Forest:
+    """A forest from its nodes, one row each."""
+    trees = int(nodes["tree"].max()) + 1
     width = int(nodes["node"].max()) + 1
     shape = (trees, width)
     arrays = {k: np.full(shape, -1 if k in ("feature", "left", "right") else 0,
@@ -183,3 +189,27 @@ def isolation_forest(matrix: DataFrame, columns: list[str], share: float = 0.10,
     return (scored.withColumn("anomaly_score", F.col("_iso_raw") - F.lit(offset))
                   .withColumn("outlier_status", F.when(F.col("anomaly_score") < 0, -1).otherwise(1))
                   .drop("_iso_raw"))
+
+
+def save_detector(spark: SparkSession, forest: Forest, cutoff: float, path: str) -> None:
+    """Write a fitted forest and the raw score below which a row is anomalous, as two Parquet tables."""
+    tree, node = np.nonzero(forest.size)
+    nodes = pd.DataFrame({"tree": tree, "node": node} | {
+        k: getattr(forest, k)[tree, node] for k in ("feature", "threshold", "left", "right", "size", "depth")})
+    spark.createDataFrame(nodes, NODE_SCHEMA).write.parquet(os.path.join(path, "nodes"))
+    spark.createDataFrame([(forest.psi, forest.columns, cutoff)], "psi int, columns array<string>, cutoff double") \
+        .write.parquet(os.path.join(path, "settings"))
+
+
+def load_detector(spark: SparkSession, path: str) -> tuple[Forest, float]:
+    """The forest and cut-off that ``save_detector`` wrote."""
+    settings = spark.read.parquet(os.path.join(path, "settings")).first()
+    # A forest has at most twice its sample size in nodes per tree.
+    nodes = spark.read.parquet(os.path.join(path, "nodes")).toPandas()
+    return _forest(nodes, settings["psi"], list(settings["columns"])), settings["cutoff"]
+
+
+def score_with(matrix: DataFrame, forest: Forest, cutoff: float) -> DataFrame:
+    """Append ``anomaly_score`` (0 at the cut-off) and ``outlier_status`` by a fitted detector."""
+    return (raw_scores(matrix, forest).withColumn("anomaly_score", F.col("_iso_raw") - F.lit(cutoff))
+            .withColumn("outlier_status", F.when(F.col("anomaly_score") < 0, -1).otherwise(1)).drop("_iso_raw"))

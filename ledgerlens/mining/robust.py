@@ -125,3 +125,15 @@ def mahalanobis_outliers(df: DataFrame, columns: list[str], share: float = 0.10,
     scored = df.withColumn("anomaly_score", squared_distance(columns, fit.location, fit.precision))
     cut = scored.agg(F.percentile_approx("anomaly_score", 1.0 - share, QUANTILE_ACCURACY)).first()[0]
     return scored.withColumn("outlier_status", F.when(F.col("anomaly_score") >= F.lit(cut), -1).otherwise(1))
+
+
+def chi_square_outliers(df: DataFrame, columns: list[str], share: float = 0.10, fit: RobustFit | None = None) -> DataFrame:
+    """``anomaly_score`` = squared robust distance; -1 when it reaches ``cutoff``.
+
+    The cut-off is the 1 - ``share`` quantile of the distances that normally
+    distributed rows would have, so data without anomalies give few of them.
+    """
+    fit = fit or fit_mcd(df, columns)
+    scored = with_squared_distance(df, columns, fit.location, fit.precision, "anomaly_score")
+    return (scored.withColumn("cutoff", F.lit(float(chi2_ppf(1.0 - share, len(columns)))))
+                  .withColumn("outlier_status", F.when(F.col("anomaly_score") >= F.col("cutoff"), -1).otherwise(1)))
