@@ -167,3 +167,21 @@ def test_language_model_beats_the_unigram_base(spark):
         assert r["base_score"] == pytest.approx(base)
     held = [r for r in rows if r["doc_id"] % 10 == 0]
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
+
+
+def test_unseen_words_are_scored_by_their_whole_length(spark):
+    rng = random.Random(6)
+    texts = [prose(rng, 80) for _ in range(30)] + ["".join(rng.choice("qxzj") for _ in range(n)) for n in (50, 500, 5000)]
+    scored = score_documents(frame(spark, texts), F.col("doc_id") >= 30)
+    score = {r["doc_id"]: r["score"] for r in scored.where("doc_id >= 30").collect()}
+    assert score[30] < -20
+    assert 6 < score[31] / score[30] < 12 and 9 < score[32] / score[31] < 11
+
+
+def test_no_documents_no_results(spark):
+    none = frame(spark, [])
+    assert score_documents(none, F.lit(False)).count() == 0
+    assert apply_quality_rules(none).count() == 0
+    assert drop_recurring_lines(none).count() == 0
+    assert mix_sources(none).count() == 0
+    assert count_tokens(none, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).count() == 0
