@@ -5,17 +5,18 @@ prefix of each set in one shared order, have an n-gram in common.  An index
 of these prefixes holds the candidates.  Pairs are not listed from it at once:
 
 - Equal sets are one set, and an index list that holds one set is dropped.
-- A share of all n-grams, chosen by hash, is indexed for every set.  A set with
-  more n-grams there that no other set has than a similar set may lack has no
-  partner, so documents that only share a passage leave the index.
+- Large sets are indexed by a share of all n-grams, chosen by hash, which is
+  enough to find their partners; small sets by all of theirs.  The order is the
+  number of sets with an n-gram, so a set with more n-grams of its own than a
+  similar set may lack leaves the index, and passages that many documents
+  share are hardly ever in a prefix.
 - Links by answer: every set is compared with a leader, the smallest set that
   it shares an index list with.  Sets linked to one leader are in one group,
   so nothing within it needs comparing, and lists inside one group are dropped.
   This is repeated with new leaders.
-- What is left lies between groups.  A member's similarity to its leader
-  bounds its similarity to every set that the leader was compared with, so a
-  group is skipped as a whole where the leaders are too far apart.  Lists are
-  read in blocks by set size, as sets of too different sizes cannot match.
+- What is left lies between groups.  Lists are read in blocks by set size, and
+  an entry is skipped where its position in the prefixes shows that too few
+  n-grams can follow.
 """
 
 from __future__ import annotations
@@ -25,19 +26,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.store import broadcast_if_small, stored, stored_for
 from ledgerlens.llm.words import Words, hash_words, ngram_hashes, text_slices
 from ledgerlens.session import ship_package
 
-# Common n-grams that the order knows by name; all others follow their hash.
-MAX_COMMON = 1 << 20
 MAX_BROADCAST_SETS = 1 << 21
 LEADER_ROUNDS = 3
-# The n-grams indexed for every set, as a multiple of those that a similar set may lack.
-CHECKED_SHARE = 5 / 3
+# Sets with fewer n-grams are indexed by all of them.
+SMALL_SET = 64
+# The share of n-grams that index larger sets, as a multiple of those that a similar set may lack.
+INDEXED_SHARE = 5 / 3
 
 
 def ngram_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,61 +75,29 @@ def set_keys(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
         return (key ^ (key >> np.uint64(32))) + np.diff(starts).astype(np.uint64)
 
 
-def index_entries(grams: np.ndarray, starts: np.ndarray, common: tuple[np.ndarray, np.ndarray],
-                  percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """What the index holds of each set: positions of n-grams, two marks for each of them, and a number for each set.
+def index_entries(grams: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What may index each set: positions of n-grams, whether each stands for the small sets' index, and how many the
+    set has in that index.
 
-    ``leading`` marks the set's prefix: its first n-grams when common ones come
-    last, the most common at the end.  ``checked`` marks the n-grams that are
-    indexed for every set.  Of these, a set with a partner shares more than
-    ``spare`` with other sets.
+    Of two similar sets, either both are small or just above, and have all
+    their n-grams in the small sets' index; or both are large and in the other
+    index, by a share of their n-grams.  A large set that has no more n-grams
+    in that share than a similar set may lack is in both.
     """
     size = np.diff(starts)
     owner = np.repeat(np.arange(len(size)), size)
-    keys, ranks = common
-    at = np.minimum(np.searchsorted(keys, grams), max(len(keys) - 1, 0))
-    rank = np.where(keys[at] == grams, ranks[at], 0) if len(keys) else np.zeros(len(grams), np.int64)
-    order = np.lexsort((grams, rank, owner))
-    place = np.arange(len(grams)) - np.repeat(starts[:-1], size)
-    least = -(-percent * size // 100)  # n-grams that a similar set must share
-    leading = np.zeros(len(grams), bool)
-    leading[order[place < np.repeat(size - least + 1, size)]] = True
-    checked = grams < np.uint64(min(CHECKED_SHARE * (100 - percent) / 100, 0.99) * 2.0 ** 64)
-    spare = np.bincount(owner[checked], minlength=len(size)) - (size - least + 1)
-    at = np.flatnonzero(leading | checked)
-    return at, leading[at], checked[at], spare
+    chosen = grams < np.uint64(min(INDEXED_SHARE * (100 - percent) / 100, 0.99) * 2.0 ** 64)
+    held = np.bincount(owner[chosen], minlength=len(size))
+    small = (size * percent < SMALL_SET * 100) | (held <= size - -(-percent * size // 100))
+    every, share = np.flatnonzero(small[owner]), np.flatnonzero(chosen & (size >= SMALL_SET)[owner])
+    return (np.concatenate([every, share]), np.repeat([True, False], [len(every), len(share)]),
+            np.concatenate([size[owner[every]], held[owner[share]]]))
 
 
 def _longs(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
-def common_ngrams(docs: DataFrame, n: int, lower: bool) -> tuple[np.ndarray, np.ndarray]:
-    """N-grams that recur between documents near each other, with ranks by how often they do."""
-
-    def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            grams = np.sort(ngram_sets(hash_words(part.column("text"), lower), n)[0])
-            first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else np.empty(0, np.int64)
-            count = np.diff(np.append(first, len(grams)))
-            held = count > 2
-            yield pa.record_batch([_longs(grams[first[held]]), pa.array(count[held], pa.int64())], ["gram", "n"])
-
-    found = stored(docs.select("text").mapInArrow(recurring, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")),
-                   "common-ngrams")
-    bands = found.groupBy(F.floor(F.log2("n")).cast("int")).count().collect()
-    floor, total = 64, 0
-    for band, size in sorted(bands, reverse=True):
-        total += size
-        if total > MAX_COMMON:
-            break
-        floor = band
-    top = found.where(F.log2("n") >= floor).toArrow()
-    keys = top["gram"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], top["n"].to_numpy()[order]
-
-
 def _count_shared(pairs: DataFrame, sets: DataFrame, grams: Callable[[str], Column]) -> DataFrame:
     """Pairs (``a``, ``b``: stored) with the number of n-grams their sets share, and both sizes.
 
@@ -161,6 +130,11 @@ def similar(percent: int, shared: Column | None = None) -> Column:
     return shared * 100 >= (F.col("size_a") + F.col("size_b") - shared) * percent
 
 
+def _most_shared() -> Column:
+    """How many n-grams two sets can share if the first one they share has these places in their prefixes."""
+    return F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+
+
 def settle(compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Count again on whole hashes where the doubt decides whether a stored pair is similar."""
     low, high = F.col("shared") - F.col("doubt"), F.col("shared") + F.col("doubt")
@@ -174,10 +148,6 @@ def settle(compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return compared.where(~unsure).unionByName(exact.withColumn("doubt", F.lit(0).cast("long")))
 
 
-def _distance(shared: Column) -> Column:
-    return 1.0 - shared / (F.col("size_a") + F.col("size_b") - shared)
-
-
 def _relabel(index: DataFrame, links: DataFrame | None) -> DataFrame:
     """Index rows with their set's group, without the lists that hold a single group."""
     if links is None:
@@ -194,13 +164,16 @@ def link_sets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that join all sets which chains of similar pairs connect."""
     tried, links, open_index = None, None, index
     for _ in range(LEADER_ROUNDS):
-        # Each set's next leader: the smallest set outside its group on one of its lists.
-        lowest = open_index.groupBy("gram").agg(F.min_by("set", F.struct("unit", "set")).alias("lead"),
-                                                F.min("unit").alias("lead_unit"))
-        pairs = (open_index.join(lowest, "gram").where("unit <> lead_unit")
-                           .groupBy("set").agg(F.min("lead").alias("b")).select(F.col("set").alias("a"), "b"))
+        # Each set's next leader: the smallest untried set outside its group that leads one of its lists and can match.
+        first = F.struct("unit", "set")
+        lead = F.struct(F.col("set").alias("b"), F.col("size").alias("size_b"), F.col("place").alias("place_b"))
+        lowest = open_index.groupBy("gram").agg(F.min_by(lead, first).alias("lead"), F.min("unit").alias("lead_unit"))
+        pairs = (open_index.withColumnsRenamed({"set": "a", "size": "size_a", "place": "place_a"})
+                           .join(lowest.select("gram", "lead.*", "lead_unit"), "gram")
+                           .where((F.col("unit") != F.col("lead_unit")) & similar(percent, _most_shared())).select("a", "b"))
         if tried is not None:
-            pairs = pairs.join(tried.select("a", "b"), ["a", "b"], "left_anti")
+            pairs = pairs.distinct().join(tried.select("a", "b"), ["a", "b"], "left_anti")
+        pairs = pairs.groupBy("a").agg(F.min("b").alias("b"))
         compared = stored(settle(stored(compare(pairs, sets), "compared"), sets, percent), "leaders")
         tried = compared if tried is None else tried.unionByName(compared)
         new = compared.where(similar(percent)).select("a", "b")
@@ -208,44 +181,21 @@ def link_sets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             break
         links = new if links is None else links.unionByName(new)
         open_index = _relabel(open_index, links)
-    rest = _between_groups(open_index, tried, sets, percent)
+    rest = _between_groups(open_index, tried.select("a", "b"), sets, percent)
     return rest if links is None else links.unionByName(rest)
 
 
 def _between_groups(index: DataFrame, tried: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between sets of different groups that no leader has found."""
-    near = 1.0 - percent / 100.0
-    # Distances err to the side that keeps a pair: far from the own leader, near to other leaders.
-    distance = _distance(F.greatest(F.col("shared") - F.col("doubt"), F.lit(0)))
-    at_least = _distance(F.least(F.col("shared") + F.col("doubt"), F.col("size_a"), F.col("size_b")))
-    led = (tried.where(similar(percent)).groupBy("a")
-                .agg(F.min_by("b", F.struct(distance, "b")).alias("lead"), F.min(distance).alias("off")))
-    member = index.join(led, index["set"] == led["a"], "left").select(
-        "gram", "set", "unit", "size", F.coalesce("lead", "set").alias("lead"), F.coalesce("off", F.lit(0.0)).alias("off"))
     # Sets at most 1 / percent apart in size are in the same or in neighbouring blocks.
     block = F.floor(F.log("size") / -math.log(percent / 100.0)).cast("int")
-    member = stored(member.withColumn("block", block), "members")
-    x = member.select("gram", "block", *(F.col(c).alias(f"{c}_x") for c in ("lead", "unit"))).distinct()
-    y = (x.select("gram", F.explode(F.array(F.col("block"), F.col("block") + 1)).alias("block"),
-                  F.col("lead_x").alias("lead_y"), F.col("unit_x").alias("unit_y")))
-    leads = (x.join(y, ["gram", "block"]).where("unit_x <> unit_y")
-              .select(F.greatest("lead_x", "lead_y").alias("a"), F.least("lead_x", "lead_y").alias("b"))
-              .where("a <> b").distinct())
-    compared = compare(leads, sets)
-    reach = member.groupBy("lead").agg(F.max("off").alias("reach"))
-    apart = (compared.withColumn("apart", at_least)
-                     .join(reach.select(F.col("lead").alias("a"), F.col("reach").alias("reach_a")), "a")
-                     .join(reach.select(F.col("lead").alias("b"), F.col("reach").alias("reach_b")), "b")
-                     .where(F.col("apart") <= near + F.col("reach_a") + F.col("reach_b") + 1e-9))
-    apart = stored(apart.select("a", "b", "apart"), "near-leaders")
-    one = member.select("lead", "set", "unit", "size", "off").distinct()
-    sides = [one.select(F.col("lead").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in ("set", "unit", "size", "off")))
-             for s in ("a", "b")]
-    pairs = (apart.join(sides[0], "a").join(sides[1], "b")
-                  .where((F.col("unit_a") != F.col("unit_b"))
-                         & (F.col("apart") <= near + F.col("off_a") + F.col("off_b") + 1e-9)
-                         & (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent))
-                  .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
+    x, y = (index.select("gram", blocks.alias("block"),
+                         *(F.col(c).alias(f"{c}_{s}") for c in ("set", "unit", "size", "place")))
+            for s, blocks in (("a", block), ("b", F.explode(F.array(block, block + 1)))))
+    pairs = (x.join(y, ["gram", "block"]).where((F.col("unit_a") != F.col("unit_b")) & similar(percent, _most_shared()))
+              .select(F.greatest("set_a", "set_b").alias("a"), F.least("set_a", "set_b").alias("b")).distinct())
+    tried = tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    pairs = pairs.join(tried, ["a", "b"], "left_anti")
     return settle(stored(compare(pairs, sets), "compared"), sets, percent).where(similar(percent)).select("a", "b")
 
 
@@ -271,29 +221,34 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80, lower: bool = T
                                   ["doc_id", "set", "n_shingles"])
 
     signed = stored(docs.mapInArrow(sign, "doc_id long, set long, n_shingles long"), "set-keys")
-    common = spark.sparkContext.broadcast(common_ngrams(docs, n, lower))
 
     def index_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             grams, starts = ngram_sets(hash_words(part.column("text"), lower), n)
-            at, leading, checked, spare = index_entries(grams, starts, common.value, percent)
-            owner = np.searchsorted(starts, at, "right") - 1
             keys = set_keys(grams, starts)
+            at, small, held = index_entries(grams, starts, percent)
+            owner = np.searchsorted(starts, at, "right") - 1
             once = np.zeros(len(keys), bool)
             once[np.unique(keys, return_index=True)[1]] = True
             kept = once[owner]  # copies near each other are indexed once
-            at, owner = at[kept], owner[kept]
-            yield pa.record_batch(
-                [_longs(grams[at]), _longs(keys[owner]), pa.array(np.diff(starts)[owner].astype(np.int32)),
-                 pa.array(spare[owner].astype(np.int32)), pa.array(leading[kept]), pa.array(checked[kept])],
-                ["gram", "set", "size", "spare", "leading", "checked"])
-
-    found = docs.mapInArrow(index_rows, "gram long, set long, size int, spare int, leading boolean, checked boolean")
+            at, owner, small = at[kept], owner[kept], small[kept]
+            # The two indexes share no list: one has its n-grams hashed again.
+            gram = np.where(small, (grams[at] ^ (grams[at] >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93), grams[at])
+            yield pa.record_batch([_longs(gram), _longs(keys[owner]), pa.array(np.diff(starts)[owner].astype(np.int32)),
+                                   pa.array(held[kept].astype(np.int32)), pa.array(small)],
+                                  ["gram", "set", "size", "held", "small"])
+
+    found = docs.mapInArrow(index_rows, "gram long, set long, size int, held int, small boolean")
     with stored_for(found, "entries") as entries:
-        lists = entries.groupBy("gram").agg(F.min("set").alias("x"), F.max("set").alias("y")).where("x <> y").select("gram")
-        shared = stored(entries.join(lists, "gram").distinct(), "shared-entries")
-    hopeful = shared.groupBy("set").agg(F.count_if("checked").alias("n"), F.max("spare").alias("spare")).where("n > spare")
-    index = stored(shared.where("leading").join(hopeful.select("set"), "set").select("gram", "set", "size"), "index")
+        lists = (entries.groupBy("gram").agg(F.min("set").alias("x"), F.max("set").alias("y"), F.count("*").alias("n"))
+                        .where("x <> y").select("gram", "n"))
+        own = Window.partitionBy("set", "small")
+        # A set's n-grams that no other set has come first in its prefix.
+        place = F.col("held") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "gram")) - 1
+        size = F.col("size").cast("long")
+        index = (entries.join(lists, "gram").distinct().select("gram", "set", size.alias("size"), place.alias("place"))
+                        .where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100)))
+        index = stored(index, "index")
     index = _relabel(index, None)
 
     owners = signed.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
@@ -307,7 +262,8 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80, lower: bool = T
             low = pa.ListArray.from_arrays(starts_at, pa.array(signed_grams.astype(np.int32)))
             yield pa.record_batch([_longs(set_keys(grams, starts)), high, low], ["set", "high", "low"])
 
-    chosen = docs.join(broadcast_if_small(asked, MAX_BROADCAST_SETS), "doc_id", "left_semi")
+    asked = broadcast_if_small(asked.withColumnRenamed("doc_id", "asked"), MAX_BROADCAST_SETS)
+    chosen = docs.join(asked, docs["doc_id"].eqNullSafe(asked["asked"]), "left_semi")
     with stored_for(chosen.mapInArrow(hold, "set long, high array<int>, low array<int>"), "sets") as held:
         # Only repeated rows hold a set twice, so only theirs have to meet.
         twice = stored(held.groupBy("set").count().where("count > 1").select("set"), "repeated-sets")
