@@ -1,4 +1,4 @@
-"""Closed trailing-window aggregates per entity: counts, sums, distinct counts.
+"""Closed trailing-window aggregates per entity: counts, sums, distinct counts, latest times.
 
 A row at time t sees every row of its key with a time in [t - w, t], itself
 and all ties included.  Each row adds its value to a running total at its own
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from ledgerlens.functions.time import HOUR
 from ledgerlens.operators.axes import DAYCOL, SEC
 
-COUNT, SUM, DISTINCT = "count", "sum", "distinct"
+COUNT, SUM, DISTINCT, LATEST = "count", "sum", "distinct", "latest"
 COUNT_KINDS = (COUNT, SUM, DISTINCT)
 # Marks a row at its own time, among its copies that leave a window.
 _ENTERS = -1
@@ -32,6 +32,8 @@ MIN_SLOT = 6 * HOUR
 class Trailing:
     """One output column: ``kind`` of ``value`` over the last ``seconds``.
 
+    COUNT takes no value; LATEST takes none and gives the last row's ``_sec``.
+
     ``where`` names a boolean column; only rows where it is true are
     aggregated (the current row included only if it qualifies itself).
     """
@@ -44,7 +46,7 @@ class Trailing:
 
     def counted(self) -> Column:
         """The value a row brings in; NULL where it brings none."""
-        value = F.lit(1) if self.kind == COUNT else F.col(self.value)
+        value = F.lit(1) if self.kind in (COUNT, LATEST) else F.col(self.value)
         return F.when(F.col(self.where), value) if self.where else value
 
 
@@ -69,6 +71,9 @@ def _totals(spec: Trailing, times: dict, leaving: Column, running) -> Column:
 
     if spec.kind == COUNT:
         return F.coalesce(total(value), F.lit(0))
+    if spec.kind == LATEST:
+        latest = F.max(F.when(enters & value.isNotNull(), F.col(SEC))).over(running)
+        return F.when(latest >= F.col(SEC) - spec.seconds, latest)
     if spec.kind == DISTINCT:
         # A value is live from an occurrence without a recent one before it to one without a next in time.
         before, after = map(F.col, times[spec.value, spec.where])
@@ -82,11 +87,11 @@ def _totals(spec: Trailing, times: dict, leaving: Column, running) -> Column:
 
 
 def trailing(df: DataFrame, key: str, specs: list[Trailing]) -> DataFrame:
-    """Append one column per spec; rows with NULL key or time get 0 (counts) or NULL (sums).
+    """Append one column per spec; rows with NULL key or time get 0 (counts) or NULL (sums, latest times).
 
     ``df`` must carry the ``_sec``/``_day`` axes.  Sums leave out NaN and infinite values.
     """
-    if unknown := {s.kind for s in specs} - set(COUNT_KINDS):
+    if unknown := {s.kind for s in specs} - {*COUNT_KINDS, LATEST}:
         raise ValueError(f"unknown trailing aggregates {sorted(unknown)}")
     windows = sorted({s.seconds for s in specs})
     slot = max(windows[-1], MIN_SLOT)
@@ -112,5 +117,5 @@ def trailing(df: DataFrame, key: str, specs: list[Trailing]) -> DataFrame:
     totals = {s.name: _totals(s, times, F.col("_leaves"), running) for s in specs}
     seen = events.withColumns(light | {"_at": at}).withColumns(totals).where(enters & F.col("_home"))
     return seen.select(*[c for c in df.columns if c != DAYCOL], DAYCOL, *[
-        F.when(valid, F.col(s.name)).alias(s.name) if s.kind == SUM
+        F.when(valid, F.col(s.name)).alias(s.name) if s.kind in (SUM, LATEST)
         else F.when(valid, F.col(s.name)).otherwise(F.lit(0)).cast("long").alias(s.name) for s in specs])

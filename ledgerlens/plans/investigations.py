@@ -1,19 +1,22 @@
-"""Reports for investigators: money passed on, corrected transfers, alert cases and changes of rules."""
+"""Reports for investigators: money passed on or collected, likely takeovers, corrections, alert cases, rule changes."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from ledgerlens.domains import BILL_PAYMENT, INTERNAL, TRANSFER, WITHDRAWAL
-from ledgerlens.functions.time import HOUR
+from ledgerlens.domains import ACTIVITY, BILL_PAYMENT, INTERNAL, TRANSFER, WITHDRAWAL
+from ledgerlens.functions.time import DAY, HOUR
 from ledgerlens.operators import Trailing, trailing
 from ledgerlens.operators.axes import DAYCOL, SEC
-from ledgerlens.operators.trailing import SUM
+from ledgerlens.operators.trailing import LATEST, SUM
 from ledgerlens.plans.common import conformed_with_axes
 from ledgerlens.plans.internal import reversals
 from ledgerlens.plans.rules import rule_hits
 from ledgerlens.sources.raw import read_conformed, read_table
 
+# Activities that give someone new access to an account's app.
+ACCESS_CHANGES = ("Activation/Reactivation", "Change PIN", "Reset Password")
+
 
 def outflow_after(arrivals: DataFrame, outflows: dict[str, DataFrame], seconds: int = HOUR) -> DataFrame:
     """Append, per kind of outflow, what ``account_id`` paid from each arrival until ``seconds`` later.
@@ -68,6 +71,74 @@ def corrected_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
         "corrections", "officers", "first_correction", "last_correction")
 
 
+def _received_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers and bill payments with their ``domain``, ``receiver`` and time axes; both must be known."""
+    receivers = {TRANSFER: "dest_account_id", BILL_PAYMENT: "dest_phone_number"}
+    sent, paid = (conformed_with_axes(spark, data_dir, domain).where(F.col(receiver).isNotNull() & F.col(SEC).isNotNull())
+                  .select(F.lit(domain.name).alias("domain"), "id", "account_id", F.col(receiver).alias("receiver"),
+                          F.col(domain.time_col).alias("transaction_date"), "transaction_amount", SEC, DAYCOL)
+                  for domain, receiver in receivers.items())
+    return sent.unionByName(paid)
+
+
+def first_payments_after(payments: DataFrame, changes: DataFrame, seconds: int = DAY) -> DataFrame:
+    """An account's first payments to a receiver, if made at most ``seconds`` after one of ``changes``.
+
+    Appends how many ``changes`` lie in that time, both ends included, and
+    when the latest was (``changed_at``).  First payments to one receiver in the
+    same second all count.  Both frames carry an account_id and the time axes;
+    rows without either take no part.
+    """
+    pair = ["domain", "account_id", "receiver"]
+    # The join key has the time, so the payments of a busy pair are spread.
+    firsts = payments.join(payments.groupBy(pair).agg(F.min(SEC).alias(SEC)), [*pair, SEC], "left_semi")
+    rows = firsts.withColumn("_change", F.lit(False)).unionByName(
+        changes.where(F.col("account_id").isNotNull() & F.col(SEC).isNotNull())
+               .select("account_id", SEC, DAYCOL, F.lit(True).alias("_change")), allowMissingColumns=True)
+    seen = trailing(rows, "account_id", [Trailing("changes", seconds, where="_change"),
+                                         Trailing("changed_at", seconds, LATEST, where="_change")])
+    return (seen.where(~F.col("_change") & (F.col("changes") > 0)).drop("_change")
+                .withColumn("changed_at", F.timestamp_add("SECOND", F.col("changed_at") - F.col(SEC), "transaction_date")))
+
+
+def takeover_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First payments to a receiver within a day after the account's app access was changed.
+
+    Whoever takes over an account resets its access and then pays someone that
+    the account has never paid.
+    """
+    activity = conformed_with_axes(spark, data_dir, ACTIVITY).where(F.col("activity_type_name").isin(*ACCESS_CHANGES))
+    return first_payments_after(_received_payments(spark, data_dir), activity).select(
+        "domain", "id", "account_id", "receiver", "transaction_date", "transaction_amount", "changed_at", "changes")
+
+
+def episodes(payments: DataFrame, gap: int = HOUR, min_senders: int = 2) -> DataFrame:
+    """Runs of payments to one receiver, each at most ``gap`` seconds after the one before, by ``min_senders`` or more.
+
+    An episode may last for any time.  Unknown senders do not count as
+    senders; without any amount the sum is 0.
+    """
+    key = ["domain", "receiver"]
+    # One row a second bounds what the window holds of a busy receiver by the calendar.
+    in_order = Window.partitionBy(key).orderBy(SEC)
+    seconds = payments.select(*key, SEC).distinct().withColumn("_before", F.lag(SEC).over(in_order))
+    begins = F.when(F.col("_before").isNull() | (F.col(SEC) - F.col("_before") > gap), F.col(SEC))
+    seconds = seconds.select(*key, SEC, F.max(begins).over(in_order).alias("_start"))
+    return (payments.join(seconds, [*key, SEC]).groupBy(*key, "_start").agg(
+                F.min("transaction_date").alias("start_time"), F.max("transaction_date").alias("end_time"),
+                F.count("*").alias("payments"), F.countDistinct("account_id").alias("senders"),
+                F.coalesce(F.sum("transaction_amount"), F.lit(0.0)).alias("amount"))
+            .where(F.col("senders") >= min_senders).drop("_start"))
+
+
+def collection_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receivers that collect money from several senders in quick succession, one row per episode.
+
+    Mule accounts and wallets gather the money of several victims this way.
+    """
+    return episodes(_received_payments(spark, data_dir))
+
+
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published rule versions (``of``, ``new``), with the next lower (``old``) and whether none is higher."""
     versions = read_table(spark, data_dir, "rule_docs").select(F.col("domain").alias("of"), F.col("version").alias("new")).distinct()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerlens.domains import BILL_PAYMENT, INTERNAL, TRANSFER, WITHDRAWAL
+from ledgerlens.domains import ACTIVITY, BILL_PAYMENT, INTERNAL, TRANSFER, WITHDRAWAL
 from ledgerlens.plans.checks_sql import APPLY_RULES_SQL
 from ledgerlens.sources.raw_sql import conformed_cte, with_seconds_cte
 
@@ -43,3 +43,32 @@ SELECT domain, version, previous_version,
      (SELECT id FROM flagged p WHERE p.domain = s.domain AND p.version = s.previous_version)) AS kept
 FROM steps s WHERE previous_version IS NOT NULL
 """
+
+_PAYMENTS = f"""{with_seconds_cte(TRANSFER, "c")}, {with_seconds_cte(BILL_PAYMENT, "b")},
+payment AS (
+  SELECT 'transfer' AS domain, id, account_id, dest_account_id AS receiver, transaction_date, transaction_amount, t FROM c
+  UNION ALL
+  SELECT 'bill_payment', id, account_id, dest_phone_number, transaction_date, transaction_amount, t FROM b)"""
+
+TAKEOVER_PAYMENTS_SQL = f"""
+WITH {_PAYMENTS}, {with_seconds_cte(ACTIVITY, "a")},
+first_payment AS (
+  SELECT * FROM payment WHERE account_id IS NOT NULL AND receiver IS NOT NULL AND t IS NOT NULL
+  QUALIFY rank() OVER (PARTITION BY domain, account_id, receiver ORDER BY t) = 1)
+SELECT p.domain, p.id, p.account_id, p.receiver, p.transaction_date, p.transaction_amount,
+  max(a.{ACTIVITY.time_col}) AS changed_at, count(*) AS changes
+FROM first_payment p JOIN a ON a.account_id = p.account_id AND a.t BETWEEN p.t - 86400 AND p.t
+WHERE a.activity_type_name IN ('Activation/Reactivation', 'Change PIN', 'Reset Password')
+GROUP BY ALL
+"""
+
+COLLECTION_EPISODES_SQL = f"""
+WITH {_PAYMENTS},
+marked AS (
+  SELECT *, coalesce(t - lag(t) OVER (PARTITION BY domain, receiver ORDER BY t, id) > 3600, true) AS begins
+  FROM payment WHERE receiver IS NOT NULL AND t IS NOT NULL),
+numbered AS (SELECT *, count_if(begins) OVER (PARTITION BY domain, receiver ORDER BY t, id) AS episode FROM marked)
+SELECT domain, receiver, min(transaction_date) AS start_time, max(transaction_date) AS end_time, count(*) AS payments,
+  count(DISTINCT account_id) AS senders, coalesce(sum(transaction_amount), 0) AS amount
+FROM numbered GROUP BY domain, receiver, episode HAVING count(DISTINCT account_id) >= 2
+"""

@@ -11,7 +11,9 @@ from ledgerlens.plans.rules import apply_rules, rule_hit_summary
 from tests.helpers import assert_matches_sql
 
 CASES = [(I.pass_through_money, S.PASS_THROUGH_MONEY_SQL, ["id"]),
-         (I.corrected_transfers, S.CORRECTED_TRANSFERS_SQL, ["transaction_id_orig"])]
+         (I.corrected_transfers, S.CORRECTED_TRANSFERS_SQL, ["transaction_id_orig"]),
+         (I.takeover_payments, S.TAKEOVER_PAYMENTS_SQL, ["domain", "id"]),
+         (I.collection_episodes, S.COLLECTION_EPISODES_SQL, ["domain", "receiver", "start_time"])]
 
 
 @pytest.mark.parametrize("query,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
@@ -66,3 +68,30 @@ def test_without_documents_no_rule_fires(spark, sf0001, tmp_path):
     spark.read.parquet(os.path.join(sf0001, "rule_docs.parquet")).limit(0).write.parquet(str(tmp_path / "rule_docs.parquet"))
     for query in (apply_rules, rule_hit_summary, I.account_alert_cases, I.rule_version_impact):
         assert query(spark, str(tmp_path)).count() == 0
+
+
+def payments(spark, rows):
+    """Made-up payments: (id, account, receiver, seconds after midnight, amount)."""
+    start = datetime.datetime(2024, 10, 4)
+    day = (start - datetime.datetime(1970, 1, 1)).days
+    return spark.createDataFrame(
+        [("transfer", i, a, r, start + datetime.timedelta(seconds=t), x, day * 86_400 + t, day + t // 86_400)
+         for i, a, r, t, x in rows],
+        "domain string, id long, account_id string, receiver string, transaction_date timestamp_ntz, "
+        "transaction_amount double, _sec long, _day long")
+
+
+def test_takeover_needs_a_new_receiver_and_a_change_within_a_day(spark):
+    paid = payments(spark, [(1, "a", "x", 90_000, 5.0), (2, "a", "x", 90_000, None), (3, "a", "x", 90_001, 5.0),
+                            (4, "a", "y", 90_001, 5.0), (5, "b", "x", 90_000, 5.0), (6, None, "x", 90_000, 5.0)])
+    changes = payments(spark, [(0, "a", None, t, None) for t in (3599, 3600, 3600, 90_002)] + [(0, None, None, 90_000, None)])
+    got = I.first_payments_after(paid, changes.select("account_id", "_sec", "_day")).select("id", "changes", "changed_at")
+    assert sorted(map(tuple, got.collect())) == [(i, 2, datetime.datetime(2024, 10, 4, 1)) for i in (1, 2)]
+
+
+def test_episodes_end_after_more_than_an_hour(spark):
+    paid = payments(spark, [(1, "a", "x", 0, 5.0), (2, "b", "x", 3600, None), (3, "a", "x", 7200, 1.0),
+                            (4, "c", "x", 10_801, 5.0), (5, None, "x", 10_801, 5.0),
+                            (6, "a", "y", 0, None), (7, "b", "y", 0, None)])
+    got = I.episodes(paid).select("receiver", "payments", "senders", "amount").collect()
+    assert sorted(map(tuple, got)) == [("x", 3, 2, 6.0), ("y", 2, 2, 0.0)]
