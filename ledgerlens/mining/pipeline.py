@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ledgerlens.mining import balance, cluster, trees
 from ledgerlens.mining.detect import detect
-from ledgerlens.mining.matrix import column_stats, model_matrix, standardize
+from ledgerlens.mining.matrix import column_stats, correlations, kept_features, model_matrix, standardize
 
 MIN_ROWS = 100
 MIN_ANOMALIES = 10
@@ -193,7 +193,9 @@ def rules_of(fitted: dict, columns: list[str]) -> list[tuple]:
 
 
 def mine(features: DataFrame, columns: list[str], time_col: str, domain: str, segment: str = "all",
-         model: str = "iso", share: float = 0.10, seed: int = 42, total_rows: int | None = None) -> Mined:
+         model: str = "iso", share: float = 0.10, seed: int = 42, total_rows: int | None = None,
+         select: bool = False) -> Mined:
+    """Mine one segment's rules; ``select`` first leaves out features that correlate strongly with an earlier one."""
     rows = model_rows(features, columns, time_col)
     n = rows.count()
     status = readiness(n, share, total_rows)
@@ -201,6 +203,10 @@ def mine(features: DataFrame, columns: list[str], time_col: str, domain: str, se
     if status != "ready":
         return result
     matrix = prepare_matrix(rows, columns, time_col)
+    if select:
+        kept = kept_features(correlations(matrix, columns), columns)
+        matrix = matrix.drop(*(c for c in columns if c not in kept))
+        result.columns = columns = kept
     z, scored, _ = score(matrix, columns, model, share, seed)
     result.scored = scored
     anomalies = scored.where(F.col("outlier_status") == -1)

@@ -285,20 +285,26 @@ def mine_internal_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mine_domain(spark, data_dir, "internal_txn")
 
 
+def mine_activity_segments(spark: SparkSession, data_dir: str, model: str = "iso", share: float = DEFAULT_SHARE,
+                           select: bool = False) -> list[pipeline.Mined]:
+    """Mine activations and logins, each with its own features."""
+    feats = domain_features(spark, data_dir, "account_activity").checkpoint()
+    cols = model_features(_catalog(spark, data_dir), "account_activity")
+    segs = {"activation": (act.activations(feats), [c for c in cols if c in act.PHONE_WINDOWS]),
+            "login": (act.logins(feats), [c for c in cols if c in act.LOGIN_WINDOWS])}
+    total = sum(df.count() for df, _ in segs.values())
+    return [pipeline.mine(df, c, ACTIVITY.time_col, "account_activity", s, model, share, DEFAULT_SEED, total, select)
+            for s, (df, c) in segs.items()]
+
+
 def mine_activity_rules(spark: SparkSession, data_dir: str, share: float = DEFAULT_SHARE) -> DataFrame:
     """Mine activation and login rules separately, then merge the two documents.
 
     The 100-row minimum applies to both segments together; the anomaly
     minimum to each.  The merged row (segment 'all') joins both rule lists.
     """
-    feats = domain_features(spark, data_dir, "account_activity").cache()
-    cols = model_features(_catalog(spark, data_dir), "account_activity")
-    segs = {"activation": (act.activations(feats), [c for c in cols if c in act.PHONE_WINDOWS]),
-            "login": (act.logins(feats), [c for c in cols if c in act.LOGIN_WINDOWS])}
-    counts = {s: df.count() for s, (df, _) in segs.items()}
-    total = sum(counts.values())
-    mined = [pipeline.mine(df, c, ACTIVITY.time_col, "account_activity", s, share=share, seed=DEFAULT_SEED,
-                           total_rows=total) for s, (df, c) in segs.items()]
+    mined = mine_activity_segments(spark, data_dir, share=share)
+    total = sum(m.n_rows for m in mined)
     per_segment = _summary(spark, data_dir, mined, "account_activity")
     docs = [r["rule_doc"] for r in per_segment.select("rule_doc").collect()]
     import json
