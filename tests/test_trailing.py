@@ -54,3 +54,11 @@ def test_windows_hold_what_a_search_finds(spark, windows):
 def test_unknown_aggregates_are_refused(spark):
     with pytest.raises(ValueError):
         trailing(spark.createDataFrame([], SCHEMA), "key", [Trailing("x", 1, "median", "amount")])
+
+
+def test_more_windows_do_not_multiply_the_rows(spark):
+    """Rows are repeated for the next time slot only, and tasks keep their number however small the shuffled rows are."""
+    few, many = (trailing(spark.createDataFrame(events(), SCHEMA), "key", specs(w))._jdf.queryExecution().executedPlan().toString()
+                 for w in (WINDOWS[:1], WINDOWS))
+    assert few.count("Generate explode") == many.count("Generate explode") > 0
+    assert "REPARTITION_BY_NUM" in many
