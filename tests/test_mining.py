@@ -188,3 +188,34 @@ def test_clusters_of_few_rows_get_precise_rules(spark):
         own = train.where(F.col("cluster").isin(-1, cluster))
         assert own.where(trees.predict_expr(tree, ["x", "y"]) != F.col("label")).count() == 0
     train.unpersist()
+
+
+def test_both_sides_of_a_split_are_counted(spark):
+    rng = np.random.default_rng(6)
+    rows = [(int(c), int(f), int(c >= 0), float(w), float(x), float(y)) for c, f, w, x, y in zip(
+        rng.integers(-1, 2, 500), rng.integers(0, 5, 500), rng.choice([1.0, 2.5], 500), rng.normal(size=500), rng.normal(size=500))]
+    df = spark.createDataFrame(rows, "cluster int, fold int, label int, weight double, x double, y double").repartition(3)
+    cuts = [np.array([-0.5, 0.5]), np.array([0.0])]
+    got = trees.histograms(df, ["x", "y"], cuts, {0: {(0, 1)}, -1: {(0, 1), (1, 0)}})
+    assert len(got) == 6
+    for (cluster, node), (n, w) in got.items():
+        f, b, side = next((f, b, s) for f, b in ((0, 1), (1, 0)) for s in (0, 1) if trees.side_node(f, b, s) == node)
+        own = [r for r in rows if r[0] == cluster and (r[4 + f] > cuts[f][b]) == side]
+        for i in range(2):
+            want_n, want_w = np.zeros((5, 3, 2)), np.zeros((5, 3, 2))
+            for r in own:
+                at = r[1], sum(t < r[4 + i] for t in cuts[i]), r[2]
+                want_n[at] += 1
+                want_w[at] += r[3]
+            assert np.array_equal(n[:, i], want_n) and np.allclose(w[:, i], want_w)
+
+
+def test_cluster_count_needs_no_trees(spark, sf001, monkeypatch):
+    from ledgerlens.plans import mining_queries
+
+    def fail(*_):
+        raise AssertionError("no tree is needed")
+
+    monkeypatch.setattr(mining_queries, "_RUNS", {})
+    monkeypatch.setattr(pipeline, "fit_trees", fail)
+    assert mining_queries.choose_cluster_count(spark, sf001).where("chosen").count() == 1
