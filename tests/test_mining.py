@@ -219,3 +219,31 @@ def test_cluster_count_needs_no_trees(spark, sf001, monkeypatch):
     monkeypatch.setattr(mining_queries, "_RUNS", {})
     monkeypatch.setattr(pipeline, "fit_trees", fail)
     assert mining_queries.choose_cluster_count(spark, sf001).where("chosen").count() == 1
+
+
+def test_path_lengths_follow_every_tree():
+    from ledgerlens.mining import iforest
+    rng = np.random.default_rng(8)
+    grown = [(t, *node) for t in range(5) for node in iforest._grow(rng.normal(size=(40, 3)).round(1), rng, 6)]
+    forest = iforest._forest(iforest.pd.DataFrame(grown, columns=[c.split()[0] for c in iforest.NODE_SCHEMA.split(", ")]), 40, list("abc"))
+    x = np.vstack([rng.normal(size=(30, 3)), [[np.nan, 0.0, 9.0]]])
+    want = []
+    for row in x:
+        ends = []
+        for t in range(5):
+            node = 0
+            while forest.feature[t, node] >= 0:
+                below = row[forest.feature[t, node]] < forest.threshold[t, node]
+                node = (forest.left if below else forest.right)[t, node]
+            ends.append(forest.depth[t, node] + stats.average_path_length(forest.size[t, node]))
+        want.append(np.mean(ends))
+    assert np.allclose(iforest.path_lengths(forest, x), want, rtol=1e-12)
+
+
+def test_cluster_fits_keep_their_decoded_vectors(spark, monkeypatch):
+    """MLlib keeps decoded vectors only when its input is not cached itself."""
+    levels, fit = [], cluster.KMeans.fit
+    monkeypatch.setattr(cluster.KMeans, "fit", lambda self, df: levels.append(df.storageLevel.useMemory) or fit(self, df))
+    rng = np.random.default_rng(4)
+    curve = cluster.inertia_curve(_frame(spark, rng.normal(size=(300, 2)), ["a", "b"]), ["a", "b"], [1, 2, 3])
+    assert levels == [False, False] and curve[0][1] > curve[1][1] > curve[2][1]
