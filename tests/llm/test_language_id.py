@@ -26,6 +26,19 @@ def test_spans_and_odd_texts(spark):
     assert [r["score"] for r in rows[3:6]] == [0, 0, 0]
 
 
+def test_spans_cover_the_text_in_order(spark):
+    rng = random.Random(7)
+    langs = list(WORDS) * 20
+    model = train_languages(frame(spark, [text(rng, x, 30) for x in langs], langs))
+    parts = [("aa", text(rng, "aa", 20)), ("cc", text(rng, "cc", 9).replace(" ", " \n ")), ("aa", text(rng, "aa", 12))]
+    whole = "\t ".join(part for _, part in parts)
+    texts = [f"  {whole} \n", whole, f" {parts[0][1]}  ", "12 34", None]
+    rows = identify_languages(frame(spark, texts), model).orderBy("doc_id").collect()
+    got = [[(s["lang"], t[s["start"]:s["start"] + s["length"]]) for s in r["labelled_spans"]] for t, r in zip(texts, rows)]
+    assert got == [parts, parts, parts[:1], [], []]
+    assert [r["spans"] for r in rows] == [3, 3, 1, 0, 0]
+
+
 def test_nothing_learned(spark):
     docs = frame(spark, ["some text", None])
     model = train_languages(docs.where("lang is not null"))
