@@ -152,6 +152,20 @@ def test_smote_balances_with_points_between_neighbours(spark):
     assert synth["x"].between(8.0, 12.0).all()
 
 
+def test_smote_makes_synthetic_rows_after_all_joins(spark):
+    """Synthetic rows outnumber the anomalies by far, so they are not joined or shuffled once they exist."""
+    rows = [(i, 0, 0, float(i % 7)) for i in range(5000)] + [(9000 + i, 1, 0, 20.0 + i) for i in range(4)]
+    df = spark.createDataFrame(rows, "id long, label int, cluster int, x double")
+    out = balance.smote(df, ["x"], seed=3)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and plan.index("Generate explode") < plan.index("Join")
+    made = out.where("synthetic").toPandas()
+    assert made.groupby("id")["copy"].agg(["count", "min", "max", "nunique"]).values.tolist() == [[1249, 1, 1249, 1249]] * 4
+    # Two neighbours each: an outer anomaly only has them on one side.
+    assert made.loc[made["id"] == 9000, "x"].between(20.0, 22.0).all()
+    assert made.loc[made["id"] == 9001, "x"].between(20.0, 22.0).all()
+
+
 def test_standardize_round_trip(spark):
     from ledgerlens.mining.matrix import column_stats, standardize, unstandardize
     rng = np.random.default_rng(8)
