@@ -18,6 +18,11 @@ def _columns(spark, data_dir):
     return mx.model_features(read_table(spark, data_dir, "feature_catalog"), "transfer")
 
 
+def _stored_matrix(spark, data_dir):
+    """The model matrix for jobs that read it more than once, so that its features are computed once."""
+    return mx.transfer_matrix(spark, data_dir).checkpoint()
+
+
 def transfer_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfer model matrix: id and the modelled features as doubles."""
     return mx.transfer_matrix(spark, data_dir)
@@ -33,20 +38,20 @@ def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model matrix as z-scores."""
     cols = _columns(spark, data_dir)
-    matrix = mx.transfer_matrix(spark, data_dir)
+    matrix = _stored_matrix(spark, data_dir)
     return mx.standardize(matrix, mx.column_stats(matrix, cols))
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every pair of modelled features."""
     cols = _columns(spark, data_dir)
-    return mx.correlations(mx.transfer_matrix(spark, data_dir), cols)
+    return mx.correlations(_stored_matrix(spark, data_dir), cols)
 
 
 def prune_correlated(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Which modelled features survive dropping highly correlated ones."""
     cols = _columns(spark, data_dir)
-    return mx.prune(mx.correlations(mx.transfer_matrix(spark, data_dir), cols), cols, threshold)
+    return mx.prune(mx.correlations(_stored_matrix(spark, data_dir), cols), cols, threshold)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
