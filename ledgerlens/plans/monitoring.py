@@ -36,6 +36,9 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     for domain, time_col in TIME_COLUMN.items():
         columns = mx.model_features(catalog, domain)
         features = domain_features(spark, data_dir, domain)
+        if domain != "account_activity":
+            features = features.select(time_col, *columns)
+        features = features.checkpoint()  # the means and the distributions read it apart
         segments = [(features, columns)]
         if domain == "account_activity":  # each segment has features of its own
             segments = [(act.activations(features), [c for c in columns if c in act.PHONE_WINDOWS]),

@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerlens.mining import matrix as mx
-from ledgerlens.plans import model_prep
+from ledgerlens.plans import model_prep, monitoring
 
 
 def counted(df, passes):
@@ -23,3 +23,14 @@ def test_the_model_matrix_is_computed_once(spark, monkeypatch, query):
     monkeypatch.setattr(model_prep, "_columns", lambda *_: ["a", "b"])
     query(spark, "").collect()
     assert passes.value == 50
+
+
+def test_drift_computes_the_features_once(spark, monkeypatch):
+    passes = spark.sparkContext.accumulator(0)
+    rows = spark.range(60).selectExpr("id", "timestamp_ntz'2024-01-30 00:00:00' + make_dt_interval(id) as t", "id % 9 as a")
+    monkeypatch.setattr(monitoring, "TIME_COLUMN", {"transfer": "t"})
+    monkeypatch.setattr(monitoring, "domain_features", lambda *_: counted(rows, passes))
+    monkeypatch.setattr(monitoring, "read_table", lambda *_: None)
+    monkeypatch.setattr(mx, "model_features", lambda *_: ["a"])
+    assert len(monitoring.feature_drift(spark, "").collect()) == 3
+    assert passes.value == 60
