@@ -2,8 +2,12 @@
 
 import pytest
 
+from ledgerlens.domains import TRANSFER
 from ledgerlens.mining import matrix as mx
 from ledgerlens.plans import model_prep, monitoring
+from ledgerlens.plans import transfer as tp
+from ledgerlens.sources.raw import read_conformed, table_path
+from tests.helpers import assert_frames_match
 
 
 def counted(df, passes):
@@ -34,3 +38,14 @@ def test_drift_computes_the_features_once(spark, monkeypatch):
     monkeypatch.setattr(mx, "model_features", lambda *_: ["a"])
     assert len(monitoring.feature_drift(spark, "").collect()) == 3
     assert passes.value == 60
+
+
+def test_event_features_leave_other_columns_alone(spark, sf0001):
+    lean = tp.event_features(read_conformed(spark, sf0001, TRANSFER))
+    raw = spark.read.parquet(table_path(sf0001, TRANSFER.name))
+    unread = raw.drop("terminal_id", "ip").selectExpr("*", "raise_error('read') as terminal_id", "raise_error('read') as ip")
+    from ledgerlens.sources.raw import conform
+    again = tp.event_features(conform(unread, TRANSFER))
+    want = tp.transfer_features(read_conformed(spark, sf0001, TRANSFER)).select(lean.columns).toPandas()
+    assert_frames_match(lean.toPandas(), want, ["id"])
+    assert again.count() == len(want)
