@@ -5,12 +5,15 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlens.domains import TRANSFER
 from ledgerlens.plans import transfer as tp
-from ledgerlens.plans.refresh import refresh_transfer_features
+from ledgerlens.plans.refresh import refresh_features, refresh_transfer_features
 from ledgerlens.plans.rules import apply_rules
 from ledgerlens.plans import transfer_sql
 from ledgerlens.sources import raw_sql
+from ledgerlens.sources.raw import read_conformed
 from ledgerlens.streaming.alerts import alerts_stream, transfer_conditions
 from ledgerlens.streaming.counts import counts_stream
 from ledgerlens.streaming.ingest import ingest_stream
@@ -76,3 +79,25 @@ def test_refresh_equals_rebuild(spark, sf0001):
     got = refresh_transfer_features(spark, sf0001, run_days=40).toPandas()
     want = tp.build_transfer_features(spark, sf0001).toPandas()
     assert_frames_match(got, want, ["id"])
+
+
+def test_refresh_computes_windows_only_near_new_transfers(spark, sf0001, monkeypatch):
+    """A later transfer changes other rows across midnight and without a sender; far days keep their windows."""
+    rows = read_conformed(spark, sf0001, TRANSFER).where("account_id is not null").orderBy("id").limit(60)
+    hour = F.expr("timestamp_ntz'2024-03-01 22:10:00' + make_dt_interval(id % 9 * 3, id % 5, id % 7 * 7)")
+    # Made-up accounts that send to each other, some without a number.
+    rows = (rows.withColumn("transaction_date", F.when(F.col("id") % 11 > 0, hour))
+                .withColumn("account_id", F.when(F.col("id") % 6 > 0, F.concat(F.lit("a"), F.col("id") % 3)))
+                .withColumn("dest_account_id", F.when(F.col("id") % 7 > 0, F.concat(F.lit("a"), F.col("id") % 4)))).checkpoint()
+    # The last transfers of one day arrive late.
+    late = F.coalesce(F.col("transaction_date").between("2024-03-07 23:00:00", "2024-03-08 00:00:00"), F.col("id") % 2 == 0)
+    new, before = rows.where(late), rows.where(~late)
+    assert new.count() and before.count()
+    old = tp.transfer_features(before).checkpoint()
+    seen = []
+    windows = tp.with_daily_features
+    monkeypatch.setattr(tp, "with_daily_features", lambda df, inflows: seen.append(df) or windows(df, inflows))
+    got = refresh_features(rows, new, old).toPandas()
+    assert seen[0].count() < rows.count()
+    monkeypatch.undo()
+    assert_frames_match(got, tp.transfer_features(rows).toPandas(), ["id"])
