@@ -2,11 +2,13 @@
 
 import json
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.mining import pipeline
+from ledgerlens.plans import mining_runs
 from ledgerlens.plans.mining_runs import EMPTY, FEW_ANOMALIES, INSUFFICIENT, mine_all_domains, run_status
 
 
@@ -47,3 +49,20 @@ def test_every_domain_gets_both_documents(spark, sf0001, tmp_path):
         assert all(1 <= len(rule) <= 2 for rule in rules)
         if r["status_document"] == json.dumps({"status": INSUFFICIENT}):
             assert rules == []
+
+
+def test_domains_are_mined_side_by_side(spark, sf0001, monkeypatch):
+    begun, two = [], threading.Event()
+
+    def mine(*args, **kwargs):
+        begun.append(1)
+        if len(begun) > 1:
+            two.set()
+        assert two.wait(30)
+        return pipeline.Mined("any", "all", "empty", 0)
+
+    monkeypatch.setattr(mining_runs, "domain_features", lambda *args: None)
+    monkeypatch.setattr(mining_runs, "mine_activity_segments", lambda *args: [mine()])
+    monkeypatch.setattr(pipeline, "mine", mine)
+    rows = mining_runs.mine_all_domains(spark, sf0001).collect()
+    assert [r["domain"] for r in rows] == list(mining_runs.TIME_COLUMN) and len(begun) == len(rows)
